@@ -301,7 +301,7 @@ _RULE_NAMES = ("missing_time", "time_order", "duration", "distance", "amounts",
 REJECTED_TRIPS_SQL = f"""WITH {CURRENT_BRONZE_CTE},
 flagged AS (SELECT *, {_RULES} FROM bronze)
 SELECT {_ALL_COLUMNS},
-       list_filter([{", ".join(f"CASE WHEN r_{n} THEN '{n}' END" for n in _RULE_NAMES)}], x -> x IS NOT NULL)
+       list_filter([{", ".join(f"CASE WHEN r_{n} THEN '{n}' END" for n in _RULE_NAMES)}], lambda x: x IS NOT NULL)
            AS reasons
 FROM flagged WHERE {" OR ".join(f"r_{n}" for n in _RULE_NAMES)}"""
 
@@ -442,3 +442,39 @@ SELECT s.landing_id, s.source_month, CAST(s.valid_rows AS BIGINT) AS valid_rows,
        CAST((SELECT count(*) FROM valid v WHERE v.landing_id = s.landing_id AND v.pickup_date <= s.seen_day)
             AS BIGINT) AS late_rows
 FROM seen s ORDER BY s.landing_id"""
+
+# The date-cursor refresh in closed form: a landing's valid rows dated after
+# the latest valid day of every earlier landing; the first landing, all.
+_CURSOR_SILVER_CTE = f"""seq AS (
+    SELECT landing_id, row_number() OVER (ORDER BY landed_at, landing_id) AS load_seq FROM file_landings),
+valid AS (
+    SELECT t.*, s.load_seq FROM trip_records t JOIN seq s ON t.landing_id = s.landing_id
+    WHERE {_VALID_WHERE.replace("tpep_", "t.tpep_")}),
+days AS (SELECT s.load_seq, max(CAST(v.tpep_pickup_datetime AS DATE)) AS max_day
+         FROM seq s LEFT JOIN valid v ON v.load_seq = s.load_seq GROUP BY s.load_seq),
+cursor_days AS (SELECT load_seq,
+                  CASE WHEN load_seq = 1 THEN NULL
+                       ELSE coalesce(max(max_day) OVER (ORDER BY load_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                                     DATE '1900-01-01') END AS cursor_day
+           FROM days),
+cursor_silver AS ({_SILVER_SELECT}
+    FROM valid v JOIN cursor_days c ON v.load_seq = c.load_seq
+    WHERE c.cursor_day IS NULL OR CAST(v.tpep_pickup_datetime AS DATE) > c.cursor_day)"""
+
+REFRESH_SILVER_INCREMENTAL_REFERENCE_SQL = f"WITH {_CURSOR_SILVER_CTE} SELECT * FROM cursor_silver"
+
+INCREMENTAL_GAP_REPORT_SQL = f"""WITH {_CURSOR_SILVER_CTE}, {SILVER_CTE},
+full_rows AS (SELECT *, count(*) AS n FROM silver GROUP BY ALL),
+inc_rows AS (SELECT *, count(*) AS n FROM cursor_silver GROUP BY ALL),
+joined AS (
+    SELECT coalesce(f.pickup_date, i.pickup_date) AS pickup_date, coalesce(f.n, 0) AS fn, coalesce(i.n, 0) AS inn
+    FROM full_rows f FULL JOIN inc_rows i
+      ON f.pickup_date IS NOT DISTINCT FROM i.pickup_date AND f.pickup_at IS NOT DISTINCT FROM i.pickup_at
+     AND f.dropoff_at IS NOT DISTINCT FROM i.dropoff_at AND f.passenger_count IS NOT DISTINCT FROM i.passenger_count
+     AND f.trip_distance_miles IS NOT DISTINCT FROM i.trip_distance_miles
+     AND f.pu_location_id IS NOT DISTINCT FROM i.pu_location_id AND f.do_location_id IS NOT DISTINCT FROM i.do_location_id
+     AND f.payment_type IS NOT DISTINCT FROM i.payment_type AND f.fare_amount IS NOT DISTINCT FROM i.fare_amount
+     AND f.tip_amount IS NOT DISTINCT FROM i.tip_amount AND f.tolls_amount IS NOT DISTINCT FROM i.tolls_amount
+     AND f.total_amount IS NOT DISTINCT FROM i.total_amount AND f.trip_duration_min IS NOT DISTINCT FROM i.trip_duration_min)
+SELECT pickup_date, CAST(sum(fn) AS BIGINT) AS full_trips, CAST(sum(inn) AS BIGINT) AS incremental_trips
+FROM joined GROUP BY pickup_date HAVING count(*) FILTER (WHERE fn <> inn) > 0 ORDER BY pickup_date"""

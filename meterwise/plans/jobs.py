@@ -268,29 +268,26 @@ def ingest_month_reference(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_rows_after_each_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The original loader's report: bronze's total rows right after each landing."""
+    """The original loader's report: bronze's total rows right after each landing.
+
+    Computed in one pass from per-(landing, pickup month) counts, which is
+    what replaying the clear-then-append loads one by one would report.
+    """
     from meterwise.plans import loads
 
     trips, landings, _ = _inputs(spark, source_dir)
-    wh = _warehouse(spark, "bronze_rows_after_each_load")
-    report = loads.ingest_all_reference(spark, trips, landings, wh.path("landing"), wh.bronze)
-    rows = [(l.load_seq, l.landing_id, l.source_month, total) for l, total in report]
-    return spark.createDataFrame(rows, "load_seq long, landing_id long, source_month string, bronze_rows long")
+    return loads.reference_rows_after_each_load(trips, landings)
 
 
 def reload_defect_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source month kept by the original loader against the exact month replace."""
     from meterwise.plans import loads
-    from meterwise.sources import bronze as bz
 
     trips, landings, _ = _inputs(spark, source_dir)
-    wh = _warehouse(spark, "reload_defect_impact")
-    loads.ingest_all_reference(spark, trips, landings, wh.path("landing"), wh.path("bronze_reference"))
-    loads.load_all_landings(spark, trips, landings, wh.bronze)
-    ref = bz.read_reference_bronze(spark, wh.path("bronze_reference")).groupBy("source_month").agg(
+    ref = loads.reference_surviving_rows(trips, landings).groupBy("source_month").agg(
         F.count(F.lit(1)).alias("reference_rows")
     )
-    exact = bz.read_bronze(spark, wh.bronze).groupBy("source_month").agg(F.count(F.lit(1)).alias("reload_rows"))
+    exact = landed.current_bronze(trips, landings).groupBy("source_month").agg(F.count(F.lit(1)).alias("reload_rows"))
     return (
         ref.join(exact, "source_month", "full")
         .select(
@@ -352,9 +349,16 @@ def refresh_silver_incremental_reference(spark: SparkSession, source_dir: str) -
 
 
 def incremental_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pickup days where the date-cursor silver disagrees with an exact rebuild."""
-    incremental_silver = refresh_silver_incremental_reference(spark, source_dir)
-    return silver_day_differences(silver_of(spark, source_dir), incremental_silver)
+    """Pickup days where the date-cursor silver disagrees with an exact rebuild.
+
+    The date-cursor silver is taken in closed form (each landing's valid rows
+    dated after every earlier landing's latest valid day), so both sides are
+    one pass over the trip rows.
+    """
+    from meterwise.plans import loads
+
+    trips, landings, _ = _inputs(spark, source_dir)
+    return silver_day_differences(silver_of(spark, source_dir), loads.cursor_silver_rows(trips, landings))
 
 
 def silver_day_differences(full: DataFrame, incremental: DataFrame) -> DataFrame:
@@ -389,8 +393,8 @@ def refresh_silver_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
     trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "refresh_silver_dates")
-    for landing in loads.landings_in_order(landings):
-        runs.reload_and_refresh(spark, trips, landings, landing, wh)
+    for i, landing in enumerate(loads.landings_in_order(landings)):
+        runs.reload_and_refresh(spark, trips, landings, landing, wh, recover=i == 0)
     return tables.read_silver(spark, wh.silver)
 
 

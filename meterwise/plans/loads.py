@@ -73,10 +73,25 @@ def load_landing(
     return True
 
 
+# Source months reloaded side by side; each writes its own directory.
+PARALLEL_MONTH_LOADS = 4
+
+
 def load_all_landings(spark: SparkSession, trips: DataFrame, landings: DataFrame, bronze_path: str) -> None:
-    """Apply every landing in landed_at order with month-replace semantics."""
+    """Bring bronze up to date with every landing in the log, month-replace semantics.
+
+    A landing superseded by a later one of its month would be replaced
+    anyway, so only each month's latest landing is loaded; months are
+    independent directories and load side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    latest: dict[str, Landing] = {}
     for landing in landings_in_order(landings):
-        load_landing(spark, trips, landings, landing, bronze_path)
+        latest[landing.source_month] = landing
+    todo = list(latest.values())
+    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_MONTH_LOADS, len(todo)))) as pool:
+        list(pool.map(lambda l: load_landing(spark, trips, landings, l, bronze_path), todo))
 
 
 def latest_landing_rows(trips: DataFrame, landings: DataFrame, months: list[str] | None = None) -> dict[str, DataFrame]:
@@ -137,3 +152,104 @@ def ingest_all_reference(
         if after_each is not None:
             after_each(landing)
     return report
+
+
+# The original loader in closed form. A row of landing s is deleted by the
+# first later landing whose source month is the row's pickup month; rows
+# with no pickup are never deleted. That makes the replay a pass over
+# pre-aggregated counts instead of one load per landing.
+
+
+def _seq(landings: DataFrame) -> DataFrame:
+    return landing_order(landings).select("landing_id", "source_month", "load_seq")
+
+
+def reference_surviving_rows(trips: DataFrame, landings: DataFrame) -> DataFrame:
+    """Trip rows bronze holds after every landing is applied with the original loader."""
+    from meterwise import schemas
+    from meterwise.sizing import broadcast_if_small
+
+    seq = _seq(landings)
+    last = seq.groupBy(F.col("source_month").alias("_pickup_month")).agg(F.max("load_seq").alias("_last_clear"))
+    rows = trips.join(broadcast_if_small(seq.select("landing_id", "load_seq")), "landing_id").withColumn(
+        "_pickup_month", F.date_format("tpep_pickup_datetime", "yyyy-MM")
+    )
+    kept = rows.join(broadcast_if_small(last), "_pickup_month", "left").filter(
+        F.col("_pickup_month").isNull() | F.col("_last_clear").isNull() | (F.col("_last_clear") <= F.col("load_seq"))
+    )
+    return kept.select(*schemas.TRIP_RECORD_COLUMNS).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+
+
+def reference_rows_after_each_load(trips: DataFrame, landings: DataFrame) -> DataFrame:
+    """Bronze's total rows right after each landing under the original loader.
+
+    Rows are first counted per (landing, pickup month), a tiny table. Each
+    such count enters bronze at its landing and leaves at the first later
+    landing for its pickup month; a running sum over the landing sequence
+    then gives the total after every load.
+    """
+    from pyspark.sql import Window
+
+    from meterwise.sizing import broadcast_if_small
+
+    seq = _seq(landings)
+    counts = (
+        trips.join(broadcast_if_small(seq.select("landing_id", "load_seq")), "landing_id")
+        .groupBy("load_seq", F.date_format("tpep_pickup_datetime", "yyyy-MM").alias("pickup_month"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    clears = seq.select(F.col("source_month").alias("pickup_month"), F.col("load_seq").alias("clear_seq"))
+    leaves = (
+        counts.join(clears, "pickup_month")
+        .filter(F.col("clear_seq") > F.col("load_seq"))
+        .groupBy("load_seq", "pickup_month")
+        .agg(F.min("clear_seq").alias("leave_seq"))
+    )
+    events = counts.select(F.col("load_seq").alias("at"), F.col("n")).unionByName(
+        counts.join(leaves, ["load_seq", "pickup_month"]).select(F.col("leave_seq").alias("at"), (-F.col("n")).alias("n"))
+    )
+    delta = events.groupBy("at").agg(F.sum("n").alias("delta"))
+    # The landing log is small: one row per landed file.
+    running = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        seq.join(delta, seq.load_seq == delta.at, "left")
+        .withColumn("bronze_rows", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long"))
+        .select(F.col("load_seq").cast("long"), "landing_id", "source_month", "bronze_rows")
+        .orderBy("load_seq")
+    )
+
+
+def cursor_silver_rows(trips: DataFrame, landings: DataFrame) -> DataFrame:
+    """Silver as the original date-cursor refresh leaves it, in closed form.
+
+    Silver never revises a row and bronze only loses rows it already had, so
+    after landing k silver gains exactly that landing's valid rows dated after
+    the latest valid day of all earlier landings (1900-01-01 once silver
+    exists but is empty); the first landing contributes all its valid rows.
+    """
+    from pyspark.sql import Window
+
+    from meterwise.operators.clean import type_trips, valid_trip
+    from meterwise.plans.incremental import EMPTY_WATERMARK
+    from meterwise.sizing import broadcast_if_small
+
+    seq = _seq(landings).select("landing_id", "load_seq")
+    valid = trips.join(broadcast_if_small(seq), "landing_id").filter(valid_trip()).withColumn(
+        "pickup_date", F.to_date("tpep_pickup_datetime")
+    )
+    latest_day = valid.groupBy("load_seq").agg(F.max("pickup_date").alias("_max_day"))
+    # The landing log is small: one row per landed file.
+    before = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+    cursor = (
+        seq.join(latest_day, "load_seq", "left")
+        .withColumn("_seen", F.max("_max_day").over(before))
+        .withColumn(
+            "_cursor",
+            F.when(F.col("load_seq") == 1, F.lit(None)).otherwise(F.coalesce("_seen", F.lit(EMPTY_WATERMARK))),
+        )
+        .select("landing_id", "_cursor")
+    )
+    kept = valid.join(broadcast_if_small(cursor), "landing_id").filter(
+        F.col("_cursor").isNull() | (F.col("pickup_date") > F.col("_cursor"))
+    )
+    return type_trips(kept)

@@ -82,14 +82,21 @@ def recover_pending(spark: SparkSession, wh: Warehouse) -> int:
 
 
 def reload_and_refresh(
-    spark: SparkSession, trips: DataFrame, landings: DataFrame, landing: loads.Landing, wh: Warehouse
+    spark: SparkSession,
+    trips: DataFrame,
+    landings: DataFrame,
+    landing: loads.Landing,
+    wh: Warehouse,
+    recover: bool = True,
 ) -> list[_dt.date]:
     """Apply one landing with month replace, then rebuild exactly the silver days it changed.
 
     The affected days are the pickup dates of the month's old and new bronze
-    rows. Returns them.
+    rows. With ``recover``, days saved by an earlier interrupted run are
+    refreshed first. Returns the affected days.
     """
-    recover_pending(spark, wh)
+    if recover:
+        recover_pending(spark, wh)
     old = bz.read_bronze(spark, wh.bronze).filter(F.col("source_month") == landing.source_month)
     new = loads.landing_rows(trips, landing.landing_id).select(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
     affected = sorted(d for d in _dates(old) | _dates(new) if d is not None)

@@ -478,3 +478,79 @@ joined AS (
      AND f.total_amount IS NOT DISTINCT FROM i.total_amount AND f.trip_duration_min IS NOT DISTINCT FROM i.trip_duration_min)
 SELECT pickup_date, CAST(sum(fn) AS BIGINT) AS full_trips, CAST(sum(inn) AS BIGINT) AS incremental_trips
 FROM joined GROUP BY pickup_date HAVING count(*) FILTER (WHERE fn <> inn) > 0 ORDER BY pickup_date"""
+
+# Single-operator jobs.
+
+_BRONZE_ROWS = f"WITH {CURRENT_BRONZE_CTE} SELECT {_BRONZE_COLUMNS} FROM bronze"
+
+FILTER_TIME_ORDER_SQL = _BRONZE_ROWS + " WHERE tpep_dropoff_datetime > tpep_pickup_datetime"
+FILTER_DURATION_SQL = _BRONZE_ROWS + """ WHERE date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) >= 60
+    AND date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) < 43260"""
+FILTER_DISTANCE_SQL = _BRONZE_ROWS + " WHERE NOT isnan(trip_distance) AND trip_distance > 0 AND trip_distance < 200"
+FILTER_AMOUNTS_SQL = _BRONZE_ROWS + """ WHERE NOT isnan(fare_amount) AND fare_amount >= 0
+    AND NOT isnan(total_amount) AND total_amount >= 0"""
+FILTER_PASSENGERS_SQL = _BRONZE_ROWS + " WHERE passenger_count IS NULL OR passenger_count BETWEEN 0 AND 8"
+FILTER_PAYMENT_TYPE_SQL = _BRONZE_ROWS + " WHERE payment_type BETWEEN 1 AND 6"
+
+TYPE_TRIPS_SQL = f"""WITH {CURRENT_BRONZE_CTE}
+{_SILVER_SELECT} FROM bronze"""
+
+TRIP_DURATION_SQL = f"""WITH {CURRENT_BRONZE_CTE}
+SELECT {_BRONZE_COLUMNS},
+       CAST(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS DOUBLE) / 60.0 AS trip_duration_min
+FROM bronze"""
+
+JOIN_PICKUP_ZONE_SQL = f"""WITH {SILVER_CTE}
+SELECT s.pu_location_id, s.pickup_date, s.pickup_at, s.dropoff_at, s.passenger_count, s.trip_distance_miles,
+       s.do_location_id, s.payment_type, s.fare_amount, s.tip_amount, s.tolls_amount, s.total_amount,
+       s.trip_duration_min, z.borough AS pu_borough, z.zone AS pu_zone
+FROM silver s LEFT JOIN zone_lookup z ON s.pu_location_id = z.locationid"""
+
+JOIN_DROPOFF_ZONE_SQL = f"""WITH {SILVER_CTE}
+SELECT s.do_location_id, s.pickup_date, s.pickup_at, s.dropoff_at, s.passenger_count, s.trip_distance_miles,
+       s.pu_location_id, s.payment_type, s.fare_amount, s.tip_amount, s.tolls_amount, s.total_amount,
+       s.trip_duration_min, z.borough AS do_borough, z.zone AS do_zone
+FROM silver s LEFT JOIN zone_lookup z ON s.do_location_id = z.locationid"""
+
+PICKUP_TIME_PARTS_SQL = f"""WITH {SILVER_CTE}
+SELECT *, CAST(hour(pickup_at) AS BIGINT) AS pickup_hour, strftime(pickup_date, '%A') AS pickup_weekday FROM silver"""
+
+DOLLARS_PER_MILE_SQL = f"""WITH {SILVER_CTE}
+SELECT *, CASE WHEN trip_distance_miles > 0 THEN round(total_amount / trip_distance_miles, 2) END AS dollars_per_mile
+FROM silver"""
+
+DOLLARS_PER_MINUTE_SQL = f"""WITH {SILVER_CTE}
+SELECT *, CASE WHEN trip_duration_min > 0 THEN round(total_amount / trip_duration_min, 2) END AS dollars_per_minute
+FROM silver"""
+
+TIP_PCT_SQL = f"""WITH {SILVER_CTE}
+SELECT *, CASE WHEN fare_amount > 0 THEN round(tip_amount / fare_amount * 100, 1) END AS tip_pct FROM silver"""
+
+FLAG_AIRPORT_SQL = f"""WITH {SILVER_CTE}
+SELECT *, CASE WHEN pu_location_id IN (1, 132, 138) OR do_location_id IN (1, 132, 138) THEN true ELSE false END
+    AS is_airport_trip
+FROM silver"""
+
+PAYMENT_METHOD_SQL = f"""WITH {SILVER_CTE}
+SELECT *, CASE WHEN payment_type = 1 THEN 'card' WHEN payment_type = 2 THEN 'cash' ELSE 'other' END AS payment_method
+FROM silver"""
+
+DISTANCE_BUCKET_SQL = f"""WITH {SILVER_CTE}
+SELECT *, {_BUCKET} AS distance_bucket FROM silver"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {CURRENT_BRONZE_CTE}
+SELECT 'not_null' AS check_name, column_name, failures, failures = 0 AS passed FROM (
+    SELECT 1 AS pos, 'pickup_date' AS column_name, count(*) FILTER (WHERE pickup_date IS NULL) AS failures FROM bronze
+    UNION ALL SELECT 2, 'tpep_pickup_datetime', count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) FROM bronze
+    UNION ALL SELECT 3, 'tpep_dropoff_datetime', count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) FROM bronze
+    UNION ALL SELECT 4, 'fare_amount', count(*) FILTER (WHERE fare_amount IS NULL) FROM bronze)
+ORDER BY pos"""
+
+CHECK_ACCEPTED_VALUES_SQL = f"""WITH {CURRENT_BRONZE_CTE}
+SELECT payment_type, count(*) AS violations FROM bronze
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6)
+GROUP BY payment_type ORDER BY payment_type"""
+
+SCAN_TRIPS_SQL = "SELECT * FROM trip_records"
+
+LAND_MONTH_SQL = f"WITH {CURRENT_BRONZE_CTE} SELECT {_ALL_COLUMNS} FROM bronze"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterwise.plans import expected_sql, jobs
+from meterwise.plans import expected_sql, jobs, operator_jobs
 from meterwise.plans.compare import diff_rows
 from tests.conftest import data_dir
 
@@ -28,15 +28,16 @@ def _pairs():
         if not name.endswith("_SQL") or name.startswith("_") or name.startswith("STREAM_"):
             continue
         job = name[: -len("_SQL")].lower()
-        fn = getattr(jobs, f"{job}_job", None) or getattr(jobs, job)
-        yield job, fn, getattr(expected_sql, name)
+        fn = getattr(jobs, f"{job}_job", None) or getattr(operator_jobs, job, None) or getattr(jobs, job)
+        yield job, fn, getattr(expected_sql, name), fn.__module__.endswith("operator_jobs")
 
 
+# Single-operator jobs run on the odd tables, where their edge cases are.
 CASES = [
     pytest.param(job, fn, sql, folder, id=f"{job}-{folder}")
-    for job, fn, sql in _pairs()
+    for job, fn, sql, single in _pairs()
     for folder in ("odd", "sf0.001")
-    if not (job in STEPWISE and folder != "odd")
+    if not ((job in STEPWISE or single) and folder != "odd")
 ]
 
 

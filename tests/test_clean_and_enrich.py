@@ -174,3 +174,16 @@ def test_top_zone_hours_limit_and_order(golden):
 
 def test_rates_never_divide_by_zero(spark):
     assert not math.isnan(marts.daily_earnings(clean.clean_trips(trips_df(spark, [trip()]))).first().earnings_per_hour)
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2023-03-12 is a daylight-saving day in that zone; wall-clock minutes count.
+        row = clean.clean_trips(trips_df(spark, [trip(pickup=dt.datetime(2023, 3, 12, 1, 50), seconds=4800)])).first()
+        assert row.trip_duration_min == 80.0 and row.pickup_date == dt.date(2023, 3, 12)
+        enriched = _enriched(spark, [trip(pickup=dt.datetime(2023, 3, 12, 1, 50), seconds=4800)]).first()
+        assert enriched.pickup_hour == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -80,9 +80,7 @@ def trip_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _in_bucket_order(df: DataFrame) -> DataFrame:
-    from meterwise.operators.reports import _bucket_position
-
-    return df.orderBy(_bucket_position())
+    return df.orderBy(reports.bucket_position())
 
 
 # Reports over the marts.
@@ -443,6 +441,7 @@ def daily_scheduled_run(spark: SparkSession, source_dir: str, run_date=None) ->
 
 
 def first_day_months_after(month: str, months: int):
+    """First day of the month ``months`` after ``YYYY-MM``."""
     import datetime as _dt
 
     y, m = int(month[:4]), int(month[5:7]) + months

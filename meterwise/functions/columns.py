@@ -44,20 +44,14 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
 
 
-def _second_of_day(c: Column) -> Column:
-    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
-
-
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole wall-clock seconds from ``start`` to ``end`` (negative when ``end`` is earlier).
+    """Whole wall-clock seconds from ``start`` to ``end``, truncated toward zero.
 
-    Computed from the calendar date and time-of-day fields, so it never
-    passes through the session time zone: 01:50 to 03:10 is 80 minutes even
-    on a daylight-saving day.
+    The difference of two zone-less timestamps is an exact interval that never
+    passes through the session time zone: 01:50 to 03:10 is 80 minutes even on
+    a daylight-saving day.
     """
-    s, e = _col(start), _col(end)
-    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
-    return days * 86400 + (_second_of_day(e) - _second_of_day(s)).cast("long")
+    return (_col(end) - _col(start)).cast("interval second").cast("long")
 
 
 def weekday_name(d: Column | str) -> Column:

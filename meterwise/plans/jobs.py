@@ -391,8 +391,10 @@ def refresh_silver_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
     trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "refresh_silver_dates")
-    for i, landing in enumerate(loads.landings_in_order(landings)):
-        runs.reload_and_refresh(spark, trips, landings, landing, wh, recover=i == 0)
+    ordered = loads.landings_in_order(landings)
+    log = {l.landing_id: l for l in ordered}
+    for i, landing in enumerate(ordered):
+        runs.reload_and_refresh(spark, trips, landings, landing, wh, recover=i == 0, log=log)
     return tables.read_silver(spark, wh.silver)
 
 

@@ -57,17 +57,25 @@ def _current_landing_id(spark: SparkSession, bronze_path: str, month: str):
 
 
 def load_landing(
-    spark: SparkSession, trips: DataFrame, landings: DataFrame, landing: Landing, bronze_path: str
+    spark: SparkSession,
+    trips: DataFrame,
+    landings: DataFrame,
+    landing: Landing,
+    bronze_path: str,
+    log: dict[int, Landing] | None = None,
 ) -> bool:
     """Apply one landing with month-replace semantics; returns False when it was skipped.
 
     The month's current landing is read from bronze; when it is newer than
     ``landing`` (greater landed_at, ties by greater id) nothing is written.
+    ``log`` is the landing log by id, when the caller already holds it.
     """
     current = _current_landing_id(spark, bronze_path, landing.source_month)
     if current is not None and current != landing.landing_id:
-        row = landings.filter(F.col("landing_id") == F.lit(current)).select("landed_at").first()
-        if row is not None and (row.landed_at, current) > (landing.landed_at, landing.landing_id):
+        if log is None:
+            log = {l.landing_id: l for l in landings_in_order(landings)}
+        stored = log.get(current)
+        if stored is not None and (stored.landed_at, current) > (landing.landed_at, landing.landing_id):
             return False
     bz.reload_month(spark, landing_rows(trips, landing.landing_id), bronze_path, landing.source_month)
     return True
@@ -86,12 +94,14 @@ def load_all_landings(spark: SparkSession, trips: DataFrame, landings: DataFrame
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    ordered = landings_in_order(landings)
+    log = {l.landing_id: l for l in ordered}
     latest: dict[str, Landing] = {}
-    for landing in landings_in_order(landings):
+    for landing in ordered:
         latest[landing.source_month] = landing
     todo = list(latest.values())
     with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_MONTH_LOADS, len(todo)))) as pool:
-        list(pool.map(lambda l: load_landing(spark, trips, landings, l, bronze_path), todo))
+        list(pool.map(lambda l: load_landing(spark, trips, landings, l, bronze_path, log), todo))
 
 
 def latest_landing_rows(trips: DataFrame, landings: DataFrame, months: list[str] | None = None) -> dict[str, DataFrame]:

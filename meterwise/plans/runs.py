@@ -88,6 +88,7 @@ def reload_and_refresh(
     landing: loads.Landing,
     wh: Warehouse,
     recover: bool = True,
+    log: dict | None = None,
 ) -> list[_dt.date]:
     """Apply one landing with month replace, then rebuild exactly the silver days it changed.
 
@@ -102,7 +103,7 @@ def reload_and_refresh(
     affected = sorted(d for d in _dates(old) | _dates(new) if d is not None)
     marker = f"{wh.pending}/landing_id={landing.landing_id}"
     spark.createDataFrame([(d,) for d in affected], _DATES).coalesce(1).write.mode("overwrite").parquet(marker)
-    loads.load_landing(spark, trips, landings, landing, wh.bronze)
+    loads.load_landing(spark, trips, landings, landing, wh.bronze, log)
     refresh_silver_dates(spark, bz.read_bronze(spark, wh.bronze), wh.silver, affected)
     done = f"{wh.done}/landing_id={landing.landing_id}"
     spark.createDataFrame([(len(affected),)], _DONE).coalesce(1).write.mode("overwrite").parquet(done)
@@ -149,11 +150,12 @@ def run_month(
     four marts, check the zone-hour mart. With ``fail`` a failing gate raises
     after its report is written.
     """
-    current = [l for l in loads.landings_in_order(landings) if l.source_month == month]
+    ordered = loads.landings_in_order(landings)
+    current = [l for l in ordered if l.source_month == month]
     if not current:
         raise ValueError(f"no landing for month {month}")
     latest = max(current, key=lambda l: (l.landed_at, l.landing_id))
-    reload_and_refresh(spark, trips, landings, latest, wh)
+    reload_and_refresh(spark, trips, landings, latest, wh, log={l.landing_id: l for l in ordered})
     silver_report = run_gate(
         spark, read_silver(spark, wh.silver), silver_checks(), "silver", wh.path("gates/silver"), fail=False
     )

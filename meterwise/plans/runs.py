@@ -193,3 +193,32 @@ def daily_scheduled_run(
     return report.select(
         F.lit(run_date).alias("run_date"), F.lit(month).alias("target_month"), *report.columns
     )
+
+
+def backfill_months(
+    spark: SparkSession, paths_by_month: dict[str, str], wh: Warehouse, zones: DataFrame | None = None
+) -> list[str]:
+    """Load many monthly files at once, then build silver and the four marts once.
+
+    Each file is read with its own schema and cast to the bronze columns on
+    its own (files of different months may disagree on types), the months
+    are combined by name, and bronze is written in one pass with each month
+    replaced whole. ``zones``, when given, replaces the zone dimension first.
+    Returns the months loaded.
+    """
+    from meterwise.sources.landed import scan_trips
+
+    combined = None
+    for month, path in sorted(paths_by_month.items()):
+        raw = scan_trips(spark, path)
+        bz.validate_trip_schema(raw)
+        cast = bz.bronze_rows(raw).withColumn("source_month", F.lit(month))
+        combined = cast if combined is None else combined.unionByName(cast, allowMissingColumns=True)
+    if combined is None:
+        return []
+    if zones is not None:
+        load_zones(spark, zones, wh.zones)
+    months = bz.replace_months(spark, combined, wh.bronze)
+    build_silver(spark, wh)
+    build_marts(spark, wh)
+    return months

@@ -180,3 +180,35 @@ def test_clear_month_keeps_undated_and_other_months(spark, scenario):
 def test_watermark_of_empty_silver(spark):
     empty = spark.createDataFrame([], schemas.SILVER_SCHEMA)
     assert incremental.high_watermark(empty).first().watermark == incremental.EMPTY_WATERMARK
+
+
+def test_backfill_from_month_files_builds_silver_and_marts(spark, scenario):
+    trips, landings = scenario
+    ws = Workspace.fresh(spark, "test-backfill")
+    paths = {}
+    for month, landing_id in (("2023-01", JAN2), ("2023-02", FEB1)):
+        path = ws.path(f"files/{month}")
+        # A file whose exporter stored the passenger count as a whole number.
+        rows = trips.filter(F.col("landing_id") == landing_id).withColumn("passenger_count", F.col("passenger_count").cast("long"))
+        rows.drop("source_month").write.parquet(path)
+        paths[month] = path
+    wh = runs.Warehouse(ws.path("warehouse"))
+    zones = spark.createDataFrame([(161, "Manhattan", "Centre", "Core Zone")], schemas.ZONE_SCHEMA)
+    assert runs.backfill_months(spark, paths, wh, zones) == ["2023-01", "2023-02"]
+    assert bz.read_bronze(spark, wh.bronze).count() == 6
+    assert tables.read_silver(spark, wh.silver).count() == 6
+    assert spark.read.parquet(f"{wh.marts}/tipping_by_payment").count() == 1
+
+
+def test_zone_csv_reads_ids_as_long(spark):
+    ws = Workspace.fresh(spark, "test-zone-csv")
+    zones = spark.createDataFrame(
+        [(1, "Riverside", "  Doubled  Spaces ", "Airports"), (56, "Hillcrest", "Cinder", "Outer Zone"), (56, "Hillcrest", "Cinder Annex", None)],
+        schemas.ZONE_SCHEMA,
+    ).withColumnRenamed("locationid", "LocationID")
+    zones.coalesce(1).write.option("header", True).csv(ws.path("zones_csv"))
+    read = tables.read_zone_csv(spark, ws.path("zones_csv"))
+    assert read.schema == schemas.ZONE_SCHEMA
+    stored = tables.load_zones(spark, read, ws.zones)
+    assert sorted(tuple(r) for r in stored.collect())[0] == (1, "Riverside", "  Doubled  Spaces ", "Airports")
+    assert stored.count() == 3

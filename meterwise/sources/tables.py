@@ -60,8 +60,13 @@ def write_silver(
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a zone CSV with a header row, inferring types; the id becomes a long."""
-    raw = spark.read.csv(path, header=True, inferSchema=True)
+    """Read a zone CSV with a header row, inferring types; the id becomes a long.
+
+    Names are kept exactly as written: surrounding and doubled spaces stay.
+    """
+    raw = spark.read.csv(
+        path, header=True, inferSchema=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
     by_lower = {c.lower(): c for c in raw.columns}
     return raw.select(
         *[

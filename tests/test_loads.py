@@ -206,7 +206,9 @@ def test_zone_csv_reads_ids_as_long(spark):
         [(1, "Riverside", "  Doubled  Spaces ", "Airports"), (56, "Hillcrest", "Cinder", "Outer Zone"), (56, "Hillcrest", "Cinder Annex", None)],
         schemas.ZONE_SCHEMA,
     ).withColumnRenamed("locationid", "LocationID")
-    zones.coalesce(1).write.option("header", True).csv(ws.path("zones_csv"))
+    zones.coalesce(1).write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+        ws.path("zones_csv")
+    )
     read = tables.read_zone_csv(spark, ws.path("zones_csv"))
     assert read.schema == schemas.ZONE_SCHEMA
     stored = tables.load_zones(spark, read, ws.zones)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Zone and landing tables stay far below this; a million short rows is a few
-# tens of MB per executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Zone and landing tables stay far below this (a few hundred rows); 100,000
+# rows of a few short columns is about 20 MB held by each executor.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:

@@ -202,13 +202,11 @@ def unmatched_zone_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of current bronze rows failing the silver rules, stored beside silver."""
-    ws = Workspace.fresh(spark, "rejected_trips")
-    rejected = rejected_trips(current_bronze_of(spark, source_dir))
-    rejected.write.mode("overwrite").partitionBy("source_month").parquet(ws.rejected)
-
-    return spark.read.schema(schemas.REJECTED_SCHEMA).parquet(ws.rejected).select(
-        *schemas.REJECTED_SCHEMA.fieldNames()
-    )
+    trips, landings, _ = _inputs(spark, source_dir)
+    wh = _warehouse(spark, "rejected_trips")
+    loads.backfill_bronze(spark, trips, landings, wh.bronze)
+    runs.build_silver(spark, wh, quarantine=True)
+    return runs.read_quarantine(spark, wh)
 
 
 # Data-quality gates.
@@ -258,7 +256,11 @@ def ingest_month_reference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze after every landing is applied with the original clear-then-append loader."""
     trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "ingest_month_reference")
-    loads.ingest_all_reference(spark, trips, landings, wh.path("landing"), wh.bronze)
+    report = loads.ingest_all_reference(spark, trips, landings, wh.path("landing"), wh.bronze)
+    rows = [(l.load_seq, l.landing_id, l.source_month, total) for l, total in report]
+    spark.createDataFrame(rows, "load_seq long, landing_id long, source_month string, bronze_rows long").coalesce(
+        1
+    ).write.mode("overwrite").parquet(wh.path("load_report"))
     return bz.read_reference_bronze(spark, wh.bronze)
 
 

@@ -17,6 +17,7 @@ over it runs on the driver while every step it issues runs on the cluster.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from meterwise.sources import bronze as bz
 from meterwise.sources.landed import landing_order, latest_landings
 
+log_ = logging.getLogger("meterwise.loads")
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -139,7 +142,9 @@ def ingest_landing_reference(
     filed = spark.read.parquet(folder)
     bz.clear_reference_month(spark, bronze_path, landing.source_month)
     bz.append_bronze(filed, bronze_path)
-    return bz.read_reference_bronze(spark, bronze_path).count()
+    total = bz.read_reference_bronze(spark, bronze_path).count()
+    log_.info("loaded landing %s (%s); bronze now holds %d rows", landing.landing_id, landing.source_month, total)
+    return total
 
 
 def ingest_all_reference(

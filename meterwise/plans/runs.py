@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from meterwise import schemas
 from meterwise.operators.checks import QualityGateError, mart_checks, run_gate, silver_checks
-from meterwise.operators.clean import clean_trips
+from meterwise.operators.clean import clean_trips, rejected_trips
 from meterwise.operators.enrich import enrich_trips
 from meterwise.plans import loads
 from meterwise.plans.incremental import refresh_silver_dates
@@ -54,6 +54,10 @@ class Warehouse:
     def marts(self) -> str:
         return self.path("marts")
 
+    @property
+    def rejected(self) -> str:
+        return self.path("rejected_trips")
+
     @property
     def pending(self) -> str:
         return self.path("_state/pending_days")
@@ -110,9 +114,18 @@ def reload_and_refresh(
     return affected
 
 
-def build_silver(spark: SparkSession, wh: Warehouse) -> None:
-    """Rebuild silver in full from bronze."""
-    write_silver(spark, clean_trips(bz.read_bronze(spark, wh.bronze)), wh.silver, full=True)
+def build_silver(spark: SparkSession, wh: Warehouse, quarantine: bool = False) -> None:
+    """Rebuild silver in full from bronze; with ``quarantine``, also store the rejected
+    rows, with their reasons, beside silver (partitioned by source month)."""
+    bronze = bz.read_bronze(spark, wh.bronze)
+    write_silver(spark, clean_trips(bronze), wh.silver, full=True)
+    if quarantine:
+        rejected_trips(bronze).write.mode("overwrite").partitionBy("source_month").parquet(wh.rejected)
+
+
+def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The rejected rows stored beside silver, in file-column order."""
+    return spark.read.schema(schemas.REJECTED_SCHEMA).parquet(wh.rejected).select(*schemas.REJECTED_SCHEMA.fieldNames())
 
 
 def build_marts(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from meterwise.sources.storage import (
 
 SILVER_PARTITIONS = ("pickup_date",)
 
+log_ = logging.getLogger("meterwise.tables")
+
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Silver with its 13 columns in table order; empty when not built yet."""
@@ -84,7 +87,9 @@ def load_zones(spark: SparkSession, zones: DataFrame, path: str) -> DataFrame:
     """
     cast = zones.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ZONE_SCHEMA.fields])
     write_overwrite(cast.coalesce(1), path)
-    return read_zones(spark, path)
+    stored = read_zones(spark, path)
+    log_.info("loaded %d zones into %s", stored.count(), path)
+    return stored
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:

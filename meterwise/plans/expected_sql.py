@@ -342,7 +342,7 @@ STREAM_BRONZE_INGEST_SQL = RELOAD_MONTH_SQL
 
 # The original loader: a landing's rows survive every later landing unless
 # one of them is for the month their pickup falls in.
-_REFERENCE_SURVIVORS = """
+_ORIGINAL_SURVIVORS = """
 seq AS (
     SELECT landing_id, source_month,
            row_number() OVER (ORDER BY landed_at, landing_id) AS load_seq
@@ -352,12 +352,12 @@ rows AS (
            strftime(t.tpep_pickup_datetime, '%Y-%m') AS pickup_month
     FROM trip_records t JOIN seq s ON t.landing_id = s.landing_id)"""
 
-INGEST_MONTH_REFERENCE_SQL = f"""WITH {_REFERENCE_SURVIVORS}
+INGEST_MONTH_REFERENCE_SQL = f"""WITH {_ORIGINAL_SURVIVORS}
 SELECT {_BRONZE_COLUMNS} FROM rows r
 WHERE r.pickup_month IS NULL OR NOT EXISTS (
     SELECT 1 FROM seq l WHERE l.source_month = r.pickup_month AND l.load_seq > r.load_seq)"""
 
-BRONZE_ROWS_AFTER_EACH_LOAD_SQL = f"""WITH {_REFERENCE_SURVIVORS},
+BRONZE_ROWS_AFTER_EACH_LOAD_SQL = f"""WITH {_ORIGINAL_SURVIVORS},
 counts AS (SELECT landing_id, pickup_month, load_seq, count(*) AS n FROM rows
            GROUP BY landing_id, pickup_month, load_seq)
 SELECT k.load_seq, k.landing_id, k.source_month,
@@ -369,7 +369,7 @@ FROM seq k LEFT JOIN counts c
                               AND l.load_seq > c.load_seq AND l.load_seq <= k.load_seq))
 GROUP BY k.load_seq, k.landing_id, k.source_month ORDER BY k.load_seq"""
 
-RELOAD_DEFECT_IMPACT_SQL = f"""WITH {_REFERENCE_SURVIVORS}, {CURRENT_BRONZE_CTE},
+RELOAD_DEFECT_IMPACT_SQL = f"""WITH {_ORIGINAL_SURVIVORS}, {CURRENT_BRONZE_CTE},
 ref AS (SELECT source_month, count(*) AS n FROM rows r
         WHERE r.pickup_month IS NULL OR NOT EXISTS (
             SELECT 1 FROM seq l WHERE l.source_month = r.pickup_month AND l.load_seq > r.load_seq)

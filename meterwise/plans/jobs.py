@@ -256,12 +256,12 @@ def ingest_month_reference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze after every landing is applied with the original clear-then-append loader."""
     trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "ingest_month_reference")
-    report = loads.ingest_all_reference(spark, trips, landings, wh.path("landing"), wh.bronze)
+    report = loads.ingest_all_original(spark, trips, landings, wh.path("landing"), wh.bronze)
     rows = [(l.load_seq, l.landing_id, l.source_month, total) for l, total in report]
     spark.createDataFrame(rows, "load_seq long, landing_id long, source_month string, bronze_rows long").coalesce(
         1
     ).write.mode("overwrite").parquet(wh.path("load_report"))
-    return bz.read_reference_bronze(spark, wh.bronze)
+    return bz.read_original_bronze(spark, wh.bronze)
 
 
 def bronze_rows_after_each_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,13 +271,13 @@ def bronze_rows_after_each_load(spark: SparkSession, source_dir: str) -> DataFra
     what replaying the clear-then-append loads one by one would report.
     """
     trips, landings, _ = _inputs(spark, source_dir)
-    return loads.reference_rows_after_each_load(trips, landings)
+    return loads.original_rows_after_each_load(trips, landings)
 
 
 def reload_defect_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source month kept by the original loader against the exact month replace."""
     trips, landings, _ = _inputs(spark, source_dir)
-    ref = loads.reference_surviving_rows(trips, landings).groupBy("source_month").agg(
+    ref = loads.original_surviving_rows(trips, landings).groupBy("source_month").agg(
         F.count(F.lit(1)).alias("reference_rows")
     )
     exact = landed.current_bronze(trips, landings).groupBy("source_month").agg(F.count(F.lit(1)).alias("reload_rows"))
@@ -324,9 +324,9 @@ def refresh_silver_incremental_reference(spark: SparkSession, source_dir: str) -
     wh = _warehouse(spark, "refresh_silver_incremental_reference")
 
     def refresh(_landing) -> None:
-        incremental.refresh_silver(spark, bz.read_reference_bronze(spark, wh.bronze), wh.silver)
+        incremental.refresh_silver(spark, bz.read_original_bronze(spark, wh.bronze), wh.silver)
 
-    loads.ingest_all_reference(spark, trips, landings, wh.path("landing"), wh.bronze, after_each=refresh)
+    loads.ingest_all_original(spark, trips, landings, wh.path("landing"), wh.bronze, after_each=refresh)
     return tables.read_silver(spark, wh.silver)
 
 

@@ -5,7 +5,7 @@ Two loaders are kept side by side:
 * the exact loader (``load_landing``): each landing replaces its whole
   source month; a landing older than the month's current one is skipped, so
   reruns and any arrival order leave the same table;
-* the original loader (``ingest_landing_reference``): delete every bronze
+* the original loader (``ingest_landing_original``): delete every bronze
   row whose pickup falls in the file's month, then append the whole file.
   Out-of-month and undated rows duplicate on every rerun, and rows of other
   files dated in the month are lost; it is kept to measure that damage.
@@ -129,7 +129,7 @@ def backfill_bronze(spark: SparkSession, trips: DataFrame, landings: DataFrame,
     return bz.replace_months(spark, combined, bronze_path)
 
 
-def ingest_landing_reference(
+def ingest_landing_original(
     spark: SparkSession,
     trips: DataFrame,
     landing: Landing,
@@ -140,14 +140,14 @@ def ingest_landing_reference(
     pickup date, append the whole file. Returns bronze's total rows afterwards."""
     folder = bz.land_month(landing_rows(trips, landing.landing_id), landing_root, landing.source_month)
     filed = spark.read.parquet(folder)
-    bz.clear_reference_month(spark, bronze_path, landing.source_month)
+    bz.clear_original_month(spark, bronze_path, landing.source_month)
     bz.append_bronze(filed, bronze_path)
-    total = bz.read_reference_bronze(spark, bronze_path).count()
+    total = bz.read_original_bronze(spark, bronze_path).count()
     log_.info("loaded landing %s (%s); bronze now holds %d rows", landing.landing_id, landing.source_month, total)
     return total
 
 
-def ingest_all_reference(
+def ingest_all_original(
     spark: SparkSession,
     trips: DataFrame,
     landings: DataFrame,
@@ -162,7 +162,7 @@ def ingest_all_reference(
     """
     report = []
     for landing in landings_in_order(landings):
-        total = ingest_landing_reference(spark, trips, landing, landing_root, bronze_path)
+        total = ingest_landing_original(spark, trips, landing, landing_root, bronze_path)
         report.append((landing, total))
         if after_each is not None:
             after_each(landing)
@@ -179,7 +179,7 @@ def _seq(landings: DataFrame) -> DataFrame:
     return landing_order(landings).select("landing_id", "source_month", "load_seq")
 
 
-def reference_surviving_rows(trips: DataFrame, landings: DataFrame) -> DataFrame:
+def original_surviving_rows(trips: DataFrame, landings: DataFrame) -> DataFrame:
     """Trip rows bronze holds after every landing is applied with the original loader."""
     from meterwise import schemas
     from meterwise.sizing import broadcast_if_small
@@ -195,7 +195,7 @@ def reference_surviving_rows(trips: DataFrame, landings: DataFrame) -> DataFrame
     return kept.select(*schemas.TRIP_RECORD_COLUMNS).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
 
 
-def reference_rows_after_each_load(trips: DataFrame, landings: DataFrame) -> DataFrame:
+def original_rows_after_each_load(trips: DataFrame, landings: DataFrame) -> DataFrame:
     """Bronze's total rows right after each landing under the original loader.
 
     Rows are first counted per (landing, pickup month), a tiny table. Each

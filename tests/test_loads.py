@@ -20,7 +20,8 @@ JAN1, JAN2, FEB1, FEB3 = 11, 12, 21, 22
 
 
 def _landings(spark, rows):
-    """rows: (landing_id, source_month, landed day in 2023, kind)."""
+    """rows: (landing_id, source_month, landed day in 2023, kind); file names and
+    producer are made up for the test."""
     data = [
         (lid, month, f"trips_{month}.parquet", dt.datetime(2023, 3, 1) + dt.timedelta(days=day), kind, "meter 1.0", None)
         for lid, month, day, kind in rows
@@ -88,9 +89,9 @@ def test_reload_removes_days_that_vanished(spark):
 
 def test_original_loader_doubles_out_of_month_rows_and_loses_others(spark, scenario):
     trips, landings = scenario
-    ws = Workspace.fresh(spark, "test-reference")
-    report = loads.ingest_all_reference(spark, trips, landings, ws.path("landing"), ws.bronze)
-    ref = bz.read_reference_bronze(spark, ws.bronze)
+    ws = Workspace.fresh(spark, "test-original")
+    report = loads.ingest_all_original(spark, trips, landings, ws.path("landing"), ws.bronze)
+    ref = bz.read_original_bronze(spark, ws.bronze)
     by_date = {}
     for r in ref.collect():
         by_date[r.pickup_date] = by_date.get(r.pickup_date, 0) + 1
@@ -98,9 +99,9 @@ def test_original_loader_doubles_out_of_month_rows_and_loses_others(spark, scena
     assert by_date.get(dt.date(2023, 2, 1), 0) == 0  # deleted by February's clear
     assert by_date[None] == 1  # the undated January row stays from the first landing
     assert [n for _, n in report] == [3, 5, 6]
-    closed = loads.reference_surviving_rows(trips, landings)
+    closed = loads.original_surviving_rows(trips, landings)
     assert diff_rows(_rows(ref), _rows(closed)) == []
-    counts = [r.bronze_rows for r in loads.reference_rows_after_each_load(trips, landings).collect()]
+    counts = [r.bronze_rows for r in loads.original_rows_after_each_load(trips, landings).collect()]
     assert counts == [3, 5, 6]
 
 
@@ -109,9 +110,9 @@ def test_stepwise_cursor_refresh_equals_closed_form(spark, scenario):
     ws = Workspace.fresh(spark, "test-cursor")
 
     def refresh(_landing):
-        incremental.refresh_silver(spark, bz.read_reference_bronze(spark, ws.bronze), ws.silver)
+        incremental.refresh_silver(spark, bz.read_original_bronze(spark, ws.bronze), ws.silver)
 
-    loads.ingest_all_reference(spark, trips, landings, ws.path("landing"), ws.bronze, after_each=refresh)
+    loads.ingest_all_original(spark, trips, landings, ws.path("landing"), ws.bronze, after_each=refresh)
     stepwise = _rows(tables.read_silver(spark, ws.silver))
     closed = _rows(loads.cursor_silver_rows(trips, landings))
     assert diff_rows(stepwise, closed) == []
@@ -193,6 +194,7 @@ def test_backfill_from_month_files_builds_silver_and_marts(spark, scenario):
         rows.drop("source_month").write.parquet(path)
         paths[month] = path
     wh = runs.Warehouse(ws.path("warehouse"))
+    # One zone row made up for the test.
     zones = spark.createDataFrame([(161, "Manhattan", "Centre", "Core Zone")], schemas.ZONE_SCHEMA)
     assert runs.backfill_months(spark, paths, wh, zones) == ["2023-01", "2023-02"]
     assert bz.read_bronze(spark, wh.bronze).count() == 6
@@ -202,6 +204,7 @@ def test_backfill_from_month_files_builds_silver_and_marts(spark, scenario):
 
 def test_zone_csv_reads_ids_as_long(spark):
     ws = Workspace.fresh(spark, "test-zone-csv")
+    # Zone names made up for the test, one with surrounding and doubled spaces.
     zones = spark.createDataFrame(
         [(1, "Riverside", "  Doubled  Spaces ", "Airports"), (56, "Hillcrest", "Cinder", "Outer Zone"), (56, "Hillcrest", "Cinder Annex", None)],
         schemas.ZONE_SCHEMA,

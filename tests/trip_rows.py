@@ -53,6 +53,7 @@ def zones_df(spark, rows):
     return spark.createDataFrame(rows, schemas.ZONE_SCHEMA)
 
 
+# Zone rows made up for the tests.
 GOLDEN_ZONES = [
     (132, "Queens", "Airport", "Airports"),
     (161, "Manhattan", "Centre", "Core Zone"),

@@ -326,7 +326,7 @@ def refresh_silver_incremental_reference(spark: SparkSession, source_dir: str) -
     def refresh(_landing) -> None:
         incremental.refresh_silver(spark, bz.read_original_bronze(spark, wh.bronze), wh.silver)
 
-    loads.ingest_all_original(spark, trips, landings, wh.path("landing"), wh.bronze, after_each=refresh)
+    loads.ingest_all_original(spark, trips, landings, wh.path("landing"), wh.bronze, after_each=refresh, report=False)
     return tables.read_silver(spark, wh.silver)
 
 

@@ -135,13 +135,17 @@ def ingest_landing_original(
     landing: Landing,
     landing_root: str,
     bronze_path: str,
-) -> int:
+    report: bool = True,
+) -> int | None:
     """The original loader for one landing: land the file, clear its month by
-    pickup date, append the whole file. Returns bronze's total rows afterwards."""
+    pickup date, append the whole file. Returns bronze's total rows afterwards
+    (None when ``report`` is off)."""
     folder = bz.land_month(landing_rows(trips, landing.landing_id), landing_root, landing.source_month)
     filed = spark.read.parquet(folder)
     bz.clear_original_month(spark, bronze_path, landing.source_month)
     bz.append_bronze(filed, bronze_path)
+    if not report:
+        return None
     total = bz.read_original_bronze(spark, bronze_path).count()
     log_.info("loaded landing %s (%s); bronze now holds %d rows", landing.landing_id, landing.source_month, total)
     return total
@@ -154,7 +158,8 @@ def ingest_all_original(
     landing_root: str,
     bronze_path: str,
     after_each=None,
-) -> list[tuple[Landing, int]]:
+    report: bool = True,
+) -> list[tuple[Landing, int | None]]:
     """Apply every landing in landed_at order with the original loader.
 
     ``after_each(landing)`` runs after each load (the incremental refresh
@@ -162,7 +167,7 @@ def ingest_all_original(
     """
     report = []
     for landing in landings_in_order(landings):
-        total = ingest_landing_original(spark, trips, landing, landing_root, bronze_path)
+        total = ingest_landing_original(spark, trips, landing, landing_root, bronze_path, report)
         report.append((landing, total))
         if after_each is not None:
             after_each(landing)

@@ -165,13 +165,13 @@ def ingest_all_original(
     ``after_each(landing)`` runs after each load (the incremental refresh
     hooks in here). Returns each landing with bronze's total rows after it.
     """
-    report = []
+    totals = []
     for landing in landings_in_order(landings):
         total = ingest_landing_original(spark, trips, landing, landing_root, bronze_path, report)
-        report.append((landing, total))
+        totals.append((landing, total))
         if after_each is not None:
             after_each(landing)
-    return report
+    return totals
 
 
 # The original loader in closed form. A row of landing s is deleted by the

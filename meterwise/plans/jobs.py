@@ -202,10 +202,8 @@ def unmatched_zone_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_trips_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of current bronze rows failing the silver rules, stored beside silver."""
-    trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "rejected_trips")
-    loads.backfill_bronze(spark, trips, landings, wh.bronze)
-    runs.build_silver(spark, wh, quarantine=True)
+    runs.build_silver(spark, wh, quarantine=True, bronze=current_bronze_of(spark, source_dir))
     return runs.read_quarantine(spark, wh)
 
 

@@ -114,10 +114,14 @@ def reload_and_refresh(
     return affected
 
 
-def build_silver(spark: SparkSession, wh: Warehouse, quarantine: bool = False) -> None:
-    """Rebuild silver in full from bronze; with ``quarantine``, also store the rejected
-    rows, with their reasons, beside silver (partitioned by source month)."""
-    bronze = bz.read_bronze(spark, wh.bronze)
+def build_silver(
+    spark: SparkSession, wh: Warehouse, quarantine: bool = False, bronze: DataFrame | None = None
+) -> None:
+    """Rebuild silver in full from bronze (the stored table unless ``bronze`` is given);
+    with ``quarantine``, also store the rejected rows, with their reasons, beside
+    silver (partitioned by source month)."""
+    if bronze is None:
+        bronze = bz.read_bronze(spark, wh.bronze)
     write_silver(spark, clean_trips(bronze), wh.silver, full=True)
     if quarantine:
         rejected_trips(bronze).write.mode("overwrite").partitionBy("source_month").parquet(wh.rejected)

@@ -13,15 +13,15 @@ semi-join instead of writing it first; it is the same multiset of rows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import datetime as _dt
-
 from meterwise import schemas
 from meterwise.operators import marts, profiles, quantiles, reports
 from meterwise.operators.checks import mart_checks, run_gate, silver_checks
-from meterwise.operators.clean import clean_trips, rejected_trips
+from meterwise.operators.clean import clean_trips
 from meterwise.operators.enrich import enrich_trips
 from meterwise.plans import incremental, loads, runs
 from meterwise.plans.incremental import high_watermark
@@ -233,12 +233,11 @@ def silver_high_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loads, refreshes and runs: each works in a fresh warehouse folder.
 
 
-def _warehouse(spark: SparkSession, label: str):
-
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(Workspace.fresh(spark, label).root)
 
 
-def _inputs(spark: SparkSession, source_dir: str):
+def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return landed.load_landed_tables(spark, source_dir)
 
 

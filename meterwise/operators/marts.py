@@ -249,3 +249,56 @@ def earnings_by_zone_hour_monthly(enriched: DataFrame, min_trips: int = MIN_ZONE
             round_half_away("_avg_total", 2).alias("avg_fare_per_trip"),
         )
     )
+
+
+SHIFT_HOURS = 4
+_HOURS_PER_WEEK = 7 * 24
+
+
+def best_shift_by_weekday(enriched: DataFrame, shift_hours: int = SHIFT_HOURS) -> DataFrame:
+    """For each weekday, the ``shift_hours``-hour shift start that pays most per working hour.
+
+    Trips are first rolled up by hour of the week (Monday 00h = 0, at most
+    168 groups). Shifts start at an hour with at least one pickup; a shift
+    starting at hour h covers trips picked up in hours
+    h .. h + shift_hours - 1, running past midnight into the next day and from
+    Sunday into Monday. The window slides over the rolled-up hours, so no trip
+    is paired with another. Ties go to the earliest start hour.
+    """
+    from pyspark.sql import Window
+
+    weekday = (F.dayofweek("pickup_date") + 5) % 7
+    hourly = enriched.groupBy((weekday * 24 + F.col("pickup_hour")).alias("how")).agg(*_earnings_partials())
+    # Hours at the start of the week again, after its end, so shifts can wrap.
+    wrapped = hourly.unionByName(
+        hourly.filter(F.col("how") < shift_hours - 1).withColumn("how", F.col("how") + _HOURS_PER_WEEK)
+    )
+    # The rolled-up table has at most 168 + shift_hours rows.
+    span = Window.orderBy("how").rangeBetween(0, shift_hours - 1)
+    shifts = (
+        wrapped.select(
+            "how",
+            F.sum("trip_count").over(span).alias("trip_count"),
+            F.sum("_earnings").over(span).alias("_earnings"),
+            F.sum("_seconds").over(span).alias("_seconds"),
+        )
+        .filter(F.col("how") < _HOURS_PER_WEEK)
+        .withColumn("_eph", ratio("_earnings", F.col("_seconds") / F.lit(3600.0)))
+    )
+    best = Window.partitionBy("_day").orderBy(F.col("_eph").desc_nulls_last(), F.col("how").asc())
+    names = F.element_at(
+        F.array(*[F.lit(d) for d in ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")]),
+        (F.col("_day") + 1).cast("int"),
+    )
+    return (
+        shifts.withColumn("_day", F.floor(F.col("how") / 24))
+        .withColumn("_pos", F.row_number().over(best))
+        .filter(F.col("_pos") == 1)
+        .select(
+            names.alias("shift_weekday"),
+            (F.col("how") % 24).cast("long").alias("start_hour"),
+            F.col("trip_count").cast("long").alias("trip_count"),
+            *_earnings_measures()[1:],
+        )
+        .orderBy("_day")
+    )

@@ -554,3 +554,24 @@ GROUP BY payment_type ORDER BY payment_type"""
 SCAN_TRIPS_SQL = "SELECT * FROM trip_records"
 
 LAND_MONTH_SQL = f"WITH {CURRENT_BRONZE_CTE} SELECT {_ALL_COLUMNS} FROM bronze"
+
+BEST_SHIFT_BY_WEEKDAY_SQL = f"""WITH {ENRICHED_CTE},
+hourly AS (
+    SELECT ((dayofweek(pickup_date) + 6) % 7) * 24 + pickup_hour AS how,
+           count(*) AS n, sum(total_amount) AS earn, sum(trip_duration_min) * 60 AS secs
+    FROM enriched GROUP BY 1),
+starts AS (SELECT DISTINCT how FROM hourly),
+shifts AS (
+    SELECT s.how, sum(h.n) AS n, sum(h.earn) AS earn, sum(h.secs) AS secs
+    FROM starts s JOIN hourly h
+      ON (h.how - s.how + 168) % 168 < 4
+    GROUP BY s.how),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY how // 24 ORDER BY earn / nullif(secs / 3600.0, 0) DESC NULLS LAST, how)
+              AS pos
+    FROM shifts)
+SELECT ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][how // 24 + 1] AS shift_weekday,
+       CAST(how % 24 AS BIGINT) AS start_hour, CAST(n AS BIGINT) AS trip_count,
+       round(earn, 2) AS total_earnings, round(secs / 3600.0, 1) AS hours_worked,
+       round(earn / nullif(secs / 3600.0, 0), 2) AS earnings_per_hour
+FROM ranked WHERE pos = 1 ORDER BY how // 24"""

@@ -127,6 +127,11 @@ def earnings_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.earnings_by_weekday_hour(enriched_of(spark, source_dir))
 
 
+def best_shift_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each weekday, the four-hour shift that pays most per working hour."""
+    return marts.best_shift_by_weekday(enriched_of(spark, source_dir))
+
+
 def daily_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.daily_earnings(silver_of(spark, source_dir))
 

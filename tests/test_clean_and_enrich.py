@@ -187,3 +187,8 @@ def test_durations_ignore_the_session_time_zone(spark):
         assert enriched.pickup_hour == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_golden_best_shift_wraps_past_midnight(golden):
+    # 49 airport runs at 23h beat the 8h trips; the shift 23h-03h runs into Tuesday.
+    assert _rows(marts.best_shift_by_weekday(golden)) == [("Monday", 23, 49, 3920.0, 32.7, 120.0)]

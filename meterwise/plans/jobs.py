@@ -54,6 +54,12 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _in_order(mart: DataFrame, *order) -> DataFrame:
+    # A stored mart holds at most one row per group (zones x hours), so it is
+    # sorted in one partition, without a range shuffle.
+    return mart.coalesce(1).sortWithinPartitions(*order)
+
+
 # Enriched trips and the four marts.
 
 
@@ -65,19 +71,19 @@ def enriched_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def earnings_by_zone_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earnings per working hour by pickup borough, zone and hour (50+ trips), stored."""
     mart = _stored(spark, marts.earnings_by_zone_hour(enriched_of(spark, source_dir)), "earnings_by_zone_hour")
-    return mart.orderBy(F.col("earnings_per_hour").desc_nulls_last(), "pu_borough", "pu_zone", "pickup_hour")
+    return _in_order(mart, F.col("earnings_per_hour").desc_nulls_last(), "pu_borough", "pu_zone", "pickup_hour")
 
 
 def tipping_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tipping by payment method, stored."""
     mart = _stored(spark, marts.tipping_by_payment(enriched_of(spark, source_dir)), "tipping_by_payment")
-    return mart.orderBy(F.col("trip_count").desc(), "payment_method")
+    return _in_order(mart, F.col("trip_count").desc(), "payment_method")
 
 
 def airport_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airport trips against all other trips, stored."""
     mart = _stored(spark, marts.airport_runs(enriched_of(spark, source_dir)), "airport_runs")
-    return mart.orderBy(F.col("is_airport_trip").desc())
+    return _in_order(mart, F.col("is_airport_trip").desc())
 
 
 def trip_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +93,7 @@ def trip_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _in_bucket_order(df: DataFrame) -> DataFrame:
-    return df.orderBy(reports.bucket_position())
+    return _in_order(df, reports.bucket_position())
 
 
 # Reports over the marts.

@@ -89,3 +89,11 @@ def test_quantiles_match_exact_ranks_within_one_percent(spark):
             import math
 
             assert min(abs(k - math.ceil(p * n)) for k in ranks) <= 0.01 * n or v == target
+
+
+def test_grouped_marts_conserve_trips(spark):
+    enriched = jobs.enriched_of(spark, data_dir("odd")).cache()
+    total = enriched.count()
+    for mart in (marts.tipping_by_payment, marts.airport_runs, marts.trip_efficiency, marts.earnings_by_weekday_hour):
+        assert mart(enriched).agg(F.sum("trip_count")).first()[0] == total
+    enriched.unpersist()

@@ -575,3 +575,11 @@ SELECT ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sun
        round(earn, 2) AS total_earnings, round(secs / 3600.0, 1) AS hours_worked,
        round(earn / nullif(secs / 3600.0, 0), 2) AS earnings_per_hour
 FROM ranked WHERE pos = 1 ORDER BY how // 24"""
+
+APPEND_BRONZE_SQL = f"""SELECT {_BRONZE_COLUMNS} FROM (
+    SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM trip_records
+    WHERE landing_id IN (SELECT landing_id FROM file_landings))"""
+
+ROWS_AFTER_WATERMARK_SQL = f"""WITH {SILVER_CTE}
+SELECT {_BRONZE_COLUMNS} FROM bronze
+WHERE pickup_date > (SELECT coalesce(max(pickup_date), DATE '1900-01-01') FROM silver)"""

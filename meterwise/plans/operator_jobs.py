@@ -34,6 +34,28 @@ def land_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TRIP_RECORD_SCHEMA).parquet(root).select(*schemas.TRIP_RECORD_COLUMNS)
 
 
+def append_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed file appended to a bronze table created on first use, nothing cleared.
+
+    Reruns and corrections add their rows again: this is the raw history of
+    everything delivered, in pickup-day partitions.
+    """
+    trips = landed.read_trip_records(spark, source_dir)
+    landings = landed.read_file_landings(spark, source_dir)
+    path = Workspace.fresh(spark, "append_bronze").bronze
+    bz.append_bronze(landed.landed_rows(trips, landings), path)
+    return bz.read_original_bronze(spark, path)
+
+
+def rows_after_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current bronze rows dated strictly after silver's latest pickup date: what the
+    next date-cursor refresh would read."""
+    from meterwise.plans import incremental
+
+    watermark = incremental.high_watermark(silver_of(spark, source_dir)).first()["watermark"]
+    return incremental.rows_after_watermark(current_bronze_of(spark, source_dir), watermark)
+
+
 def type_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current bronze in silver names and types, before any rule is applied."""
     return clean.type_trips(current_bronze_of(spark, source_dir))

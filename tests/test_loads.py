@@ -217,3 +217,23 @@ def test_zone_csv_reads_ids_as_long(spark):
     stored = tables.load_zones(spark, read, ws.zones)
     assert sorted(tuple(r) for r in stored.collect())[0] == (1, "Riverside", "  Doubled  Spaces ", "Airports")
     assert stored.count() == 3
+
+
+def test_target_month_lags_two_months_across_years():
+    assert runs.target_month(dt.date(2024, 1, 15)) == "2023-11"
+    assert runs.target_month(dt.date(2024, 2, 1)) == "2023-12"
+    assert runs.target_month(dt.date(2023, 5, 31)) == "2023-03"
+
+
+def test_daily_run_loads_the_month_two_months_back(spark, scenario):
+    trips, landings = scenario
+    wh = runs.Warehouse(Workspace.fresh(spark, "test-daily").root)
+    zones = spark.createDataFrame([(161, "Manhattan", "Centre", "Core Zone")], schemas.ZONE_SCHEMA)  # made up for the test
+    runs.prepare_warehouse(spark, trips, landings, zones, wh, ["2023-01"])
+    report = runs.daily_scheduled_run(spark, trips, landings, dt.date(2023, 4, 10), wh).collect()
+    assert {(r.run_date, r.target_month) for r in report} == {(dt.date(2023, 4, 10), "2023-02")}
+    assert len(report) == 6 and all(r.passed for r in report)
+    months = {r.source_month: r.n for r in bz.read_bronze(spark, wh.bronze).groupBy("source_month").agg(F.count("*").alias("n")).collect()}
+    assert months == {"2023-01": 4, "2023-02": 2}
+    expected = _rows(clean_trips(bz.bronze_rows(trips.filter(F.col("landing_id").isin(JAN2, FEB1)))))
+    assert diff_rows(_rows(tables.read_silver(spark, wh.silver)), expected) == []

@@ -66,14 +66,17 @@ def load_landing(
     landing: Landing,
     bronze_path: str,
     log: dict[int, Landing] | None = None,
+    current: int | None | str = "unknown",
 ) -> bool:
     """Apply one landing with month-replace semantics; returns False when it was skipped.
 
-    The month's current landing is read from bronze; when it is newer than
-    ``landing`` (greater landed_at, ties by greater id) nothing is written.
-    ``log`` is the landing log by id, when the caller already holds it.
+    The month's current landing is read from bronze (or given as ``current``,
+    None for an empty month); when it is newer than ``landing`` (greater
+    landed_at, ties by greater id) nothing is written. ``log`` is the landing
+    log by id, when the caller already holds it.
     """
-    current = _current_landing_id(spark, bronze_path, landing.source_month)
+    if current == "unknown":
+        current = _current_landing_id(spark, bronze_path, landing.source_month)
     if current is not None and current != landing.landing_id:
         if log is None:
             log = {l.landing_id: l for l in landings_in_order(landings)}

@@ -103,11 +103,14 @@ def reload_and_refresh(
     if recover:
         recover_pending(spark, wh)
     old = bz.read_bronze(spark, wh.bronze).filter(F.col("source_month") == landing.source_month)
+    # One pass over the month's partitions gives its old days and its current landing.
+    old_parts = old.select("landing_id", "pickup_date").distinct().collect()
+    current = old_parts[0].landing_id if old_parts else None
     new = loads.landing_rows(trips, landing.landing_id).select(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
-    affected = sorted(d for d in _dates(old) | _dates(new) if d is not None)
+    affected = sorted(d for d in {r.pickup_date for r in old_parts} | _dates(new) if d is not None)
     marker = f"{wh.pending}/landing_id={landing.landing_id}"
     spark.createDataFrame([(d,) for d in affected], _DATES).coalesce(1).write.mode("overwrite").parquet(marker)
-    loads.load_landing(spark, trips, landings, landing, wh.bronze, log)
+    loads.load_landing(spark, trips, landings, landing, wh.bronze, log, current)
     refresh_silver_dates(spark, bz.read_bronze(spark, wh.bronze), wh.silver, affected)
     done = f"{wh.done}/landing_id={landing.landing_id}"
     spark.createDataFrame([(len(affected),)], _DONE).coalesce(1).write.mode("overwrite").parquet(done)

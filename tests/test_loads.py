@@ -237,3 +237,21 @@ def test_daily_run_loads_the_month_two_months_back(spark, scenario):
     assert months == {"2023-01": 4, "2023-02": 2}
     expected = _rows(clean_trips(bz.bronze_rows(trips.filter(F.col("landing_id").isin(JAN2, FEB1)))))
     assert diff_rows(_rows(tables.read_silver(spark, wh.silver)), expected) == []
+
+
+def test_month_run_stops_before_marts_when_silver_fails(spark, scenario):
+    trips, landings = scenario
+    wh = runs.Warehouse(Workspace.fresh(spark, "test-gate-stop").root)
+    zones = spark.createDataFrame([(161, "Manhattan", "Centre", "Core Zone")], schemas.ZONE_SCHEMA)  # made up for the test
+    runs.prepare_warehouse(spark, trips, landings, zones, wh, ["2023-01"])
+    marts_before = sorted(spark.read.parquet(f"{wh.marts}/tipping_by_payment").inputFiles())
+    # A silver row with an unknown payment code on a day the run does not rebuild.
+    bad = clean_trips(bz.bronze_rows(trips_df(spark, [trip(pickup=dt.datetime(2022, 6, 1, 9))]))).withColumn(
+        "payment_type", F.lit(9).cast("long")
+    )
+    tables.write_silver(spark, bad, wh.silver)
+    with pytest.raises(runs.QualityGateError):
+        runs.run_month(spark, trips, landings, "2023-02", wh)
+    assert sorted(spark.read.parquet(f"{wh.marts}/tipping_by_payment").inputFiles()) == marts_before
+    report = spark.read.parquet(wh.path("gates/silver")).collect()
+    assert [r.failures for r in report if r.check_name == "accepted_values"] == [1]

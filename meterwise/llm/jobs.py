@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import licences, lines, mixing, packing, quality, simhash, toxicity
+from meterwise.llm import licences, lines, mixing, nearest, packing, quality, simhash, toxicity, vector_graph
 
 #: The largest source is crawled text; all others count as curated.
 CRAWLED_SOURCES = ["src0"]
@@ -86,3 +86,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read(spark, folder, "documents"), _in_fold(3, 1)
     model = toxicity.train_toxicity(docs, read(spark, folder, "labels").where(~held_out))
     return _scores(toxicity.score_toxicity(docs, model), held_out, toxicity.FLAG_FROM)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = read(spark, folder, "embeddings")
+    return nearest.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vector_graph.near_duplicate_vectors(read(spark, folder, "embeddings"), least=0.93)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.stages import StageTables, connected_components
+from meterwise.llm.stages import StageTables, connected_components, merge_links
 
 HASH_SEED = 42
 #: Distinct fingerprints aimed at in a shard of the tree.
@@ -136,26 +136,12 @@ def links_within(points: np.ndarray, max_bits: int) -> np.ndarray:
             i, j = np.nonzero(np.bitwise_count(part[rows, None] ^ part[None, :]) <= max_bits)
             i = rows[i]
             keep = i < j
-            label = _join(label, i[keep], j[keep])
+            label = merge_links(label, i[keep], j[keep])
         moved = np.flatnonzero(label != np.arange(len(part)))
         found.append(np.stack((part[label[moved]], part[moved]), axis=1))
     return np.concatenate(found) if found else np.empty((0, 2), dtype=np.uint64)
 
 
-def _join(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """``label`` (each point's smallest known companion) after adding links i-j."""
-    while len(i):
-        a, b = label[i], label[j]
-        apart = a != b
-        if not apart.any():
-            break
-        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
-        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
-        while (label[label] != label).any():
-            label = label[label]
-    return label
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``(doc_id, fp, component_id)``: fingerprints, and groups linked by near-equal ones.
 

@@ -7,6 +7,7 @@ then costs only the step that was running.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,20 @@ class StageTables:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def merge_links(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``label`` (each point's smallest known companion) after adding links i-j."""
+    while len(i):
+        a, b = label[i], label[j]
+        apart = a != b
+        if not apart.any():
+            break
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
 def connected_components(edges: DataFrame, tables: StageTables) -> DataFrame:
     """The component of every node that has an edge, as ``(node, root)``.
 

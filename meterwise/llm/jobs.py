@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import licences, lines, mixing, nearest, packing, quality, simhash, toxicity, vector_graph
+from meterwise.llm import licences, lines, mixing, nearest, packing, passages, quality, simhash, toxicity, vector_graph
 
 #: The largest source is crawled text; all others count as curated.
 CRAWLED_SOURCES = ["src0"]
@@ -97,3 +97,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vector_graph.near_duplicate_vectors(read(spark, folder, "embeddings"), least=0.93)
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when passages that earlier documents hold are removed, with a digest of the rest."""
+    return passages.drop_repeated_passages(read(spark, folder, "documents"), min_bytes=50).drop("kept")

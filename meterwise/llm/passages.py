@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from meterwise.llm.stages import StageTables
 
 #: Text read before its strings are sent on, and bytes of strings aimed at in a shard.
-CHUNK_BYTES = 2_000_000
-SEND_BYTES = 24_000_000
-SHARD_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
+SEND_BYTES = 16_000_000
+SHARD_BYTES = 2_000_000
 KEY_BYTES = 8
+#: Windows in a string.
+MAX_WINDOWS = 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,7 +76,11 @@ def keyed_strings(data: np.ndarray, ends: np.ndarray, min_bytes: int) -> tuple[n
     first = np.flatnonzero(new & inside)
     breaks = np.flatnonzero(np.append(new | ~inside, True))
     after = breaks[np.searchsorted(breaks, first, side="right")]
-    return first, after - first + min_bytes - 1, smallest[first]
+    # Text that repeats itself keeps one key for long; cut it up, as its suffixes would fill the memory.
+    pieces = -(-(after - first) // MAX_WINDOWS)
+    which = np.repeat(np.arange(len(first)), pieces)
+    start = first[which] + MAX_WINDOWS * (np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    return start, np.minimum(after[which] - start, MAX_WINDOWS) + min_bytes - 1, smallest[start]
 
 
 def _pack(columns: list[np.ndarray]) -> bytes:
@@ -96,6 +102,18 @@ def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return data[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
 
 
+def merged_spans(doc: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes in as few spans as possible: those that touch or overlap in a document become one."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], (start + length)[order]
+    if not len(doc):
+        return doc, start, end
+    group = np.cumsum(np.append(True, doc[1:] != doc[:-1]))
+    reach = np.maximum.accumulate(end + group * (int(end.max()) + 1)) - group * (int(end.max()) + 1)
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > reach[:-1])))
+    return doc[first], start[first], np.maximum.reduceat(end, first) - start[first]
+
+
 def maximal_repeats(
     data: np.ndarray, lengths: np.ndarray, docs: np.ndarray, min_bytes: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -106,15 +124,29 @@ def maximal_repeats(
     lie in.
     """
     starts = np.cumsum(lengths) - lengths
-    string = np.repeat(np.arange(len(lengths)), lengths)
-    offset = np.arange(len(data)) - starts[string]
-    window = np.flatnonzero(offset <= lengths[string] - min_bytes)
-    words = _words(data)
-    mark = np.zeros(len(window), "<u8")
+    string = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    offset = np.arange(len(data), dtype=np.int32) - starts.astype(np.int32)[string]
+    windows = max(len(data) - min_bytes + 1, 0)
+    words, mark = _words(data), np.zeros(windows, "<u8")
     for at in [*range(0, min_bytes - 7, 8), min_bytes - 8]:
-        mark = _mixed(mark ^ words[window + at])
-    order = np.argsort(mark, kind="stable")
+        mark *= _MIX
+        mark += words[at : at + windows]
+    mark = _mixed(mark)
+    window = np.flatnonzero(offset[:windows] <= lengths.astype(np.int32)[string[:windows]] - min_bytes).astype(np.int32)
+    mark = mark[window]
+    # Most windows have no equal and need no place in the order: a small table of slots tells them.
+    ranked = np.sort(mark)
+    table = np.zeros(2**20, bool)
+    table[ranked[1:][ranked[1:] == ranked[:-1]] >> np.uint64(44)] = True
+    company = table[mark >> np.uint64(44)]
+    mark, window = mark[company], window[company]
+    order = np.argsort(mark)
     mark, window = mark[order], window[order]
+    shared = np.zeros(len(mark) + 1, bool)
+    shared[1:-1] = mark[1:] == mark[:-1]
+    shared = shared[1:] | shared[:-1]
+    mark, window = mark[shared], window[shared].astype(np.int64)
+    del words, order, ranked, company
     edges = np.flatnonzero(np.append(True, mark[1:] != mark[:-1])) if len(mark) else np.empty(0, np.int64)
     sizes = np.diff(np.append(edges, len(mark)))
     doc = docs[string[window]]
@@ -175,16 +207,19 @@ def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) ->
                     keep[worse] = False
                     if worse == other:
                         first[text[a:b]] = i
+            known = merged_spans(doc[~keep], start[~keep], length[~keep])
             rows, blobs, kinds = [], [], []
             shard = (key % np.uint64(shards)).astype(np.int64)
-            for chosen, to, kind in ((keep, shard, True), (~keep, doc % shards, False)):
-                at = np.flatnonzero(chosen)
-                at = at[np.argsort(to[at], kind="stable")]
-                for part in np.split(at, np.flatnonzero(np.diff(to[at])) + 1) if len(at) else []:
-                    bytes_ = _gather(data, place[part], length[part]) if kind else np.empty(0, np.uint8)
-                    rows.append(to[part[0]])
-                    blobs.append(_pack([doc[part], start[part], length[part], bytes_]))
-                    kinds.append(kind)
+            at = np.flatnonzero(keep)
+            at = at[np.argsort(shard[at], kind="stable")]
+            for part in np.split(at, np.flatnonzero(np.diff(shard[at])) + 1):
+                rows.append(shard[part[0]])
+                blobs.append(_pack([doc[part], start[part], length[part], _gather(data, place[part], length[part])]))
+                kinds.append(True)
+            if len(known[0]):
+                rows.append(shard[0])
+                blobs.append(_pack([*known, np.empty(0, np.uint8)]))
+                kinds.append(False)
             return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(blobs, pa.binary()), pa.array(kinds, pa.bool_())], ["shard", "blob", "open"])
 
         def add(ids: list[int], parts: list[bytes]) -> None:
@@ -222,7 +257,7 @@ def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) ->
                 later = own > own.min()
                 found.append((own[later], (start[string] + offset)[later], np.full(int(later.sum()), n)))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
-        return pd.DataFrame(dict(zip(("doc_id", "start", "length"), columns))).drop_duplicates()
+        return pd.DataFrame(dict(zip(("doc_id", "start", "length"), merged_spans(*columns))))
 
     rows = texts.mapInArrow(cut, "shard long, blob binary, open boolean")
     return rows.groupBy("shard").applyInPandas(search, "doc_id long, start long, length long")

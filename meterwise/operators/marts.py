@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions import distance_bucket, distance_bucket_rank, month_start, ratio, round_half_away
@@ -302,3 +302,87 @@ def best_shift_by_weekday(enriched: DataFrame, shift_hours: int = SHIFT_HOURS) -
         )
         .orderBy("_day")
     )
+
+
+ADVISED_ZONE_HOURS = 15
+
+
+def advice_backtest(enriched: DataFrame, k: int = ADVISED_ZONE_HOURS, min_trips: int = MIN_ZONE_HOUR_TRIPS) -> DataFrame:
+    """What each month's ``k`` best-paying zone-hours earn in the next month, beside all trips.
+
+    Trips are summed per month and zone-hour first; all that follows works on
+    those few rows. Rates are not rounded.
+    """
+    hours = lambda seconds: F.sum(seconds) / F.lit(3600.0)
+    groups = (
+        enriched.filter(F.col("pu_zone").isNotNull())
+        .groupBy(month_start("pickup_date").alias("pickup_month"), *ZONE_HOUR_KEYS)
+        .agg(*_earnings_partials())
+    )
+    rank = Window.partitionBy("pickup_month").orderBy(
+        ratio("_earnings", "_seconds").desc_nulls_last(), *[F.col(k).asc_nulls_first() for k in ZONE_HOUR_KEYS]
+    )
+    advice = groups.filter(F.col("trip_count") >= min_trips).withColumn("_rank", F.row_number().over(rank)).filter(F.col("_rank") <= k)
+    after = groups.select(
+        F.add_months("pickup_month", -1).alias("_month"),
+        *[F.col(c).alias(f"_next_{c}") for c in ZONE_HOUR_KEYS],
+        F.col("trip_count").alias("_next_trips"),
+        F.col("_earnings").alias("_next_earnings"),
+        F.col("_seconds").alias("_next_seconds"),
+    )
+    same = F.col("pickup_month") == F.col("_month")
+    for key in ZONE_HOUR_KEYS:
+        same &= F.col(key).eqNullSafe(F.col(f"_next_{key}"))
+    advised = (
+        advice.join(after, same, "left")
+        .groupBy("pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("advised"),
+            ratio(F.sum("_earnings"), hours("_seconds")).alias("advised_rate"),
+            F.coalesce(F.sum("_next_trips"), F.lit(0)).alias("next_trips"),
+            ratio(F.sum("_next_earnings"), hours("_next_seconds")).alias("next_rate"),
+        )
+    )
+    overall = after.groupBy(F.col("_month").alias("pickup_month")).agg(
+        ratio(F.sum("_next_earnings"), hours("_next_seconds")).alias("next_overall_rate")
+    )
+    return (
+        groups.select("pickup_month")
+        .distinct()
+        .join(overall, "pickup_month")
+        .join(advised, "pickup_month", "left")
+        .select(
+            "pickup_month",
+            F.coalesce("advised", F.lit(0)).alias("advised"),
+            "advised_rate",
+            F.coalesce("next_trips", F.lit(0)).alias("next_trips"),
+            "next_rate",
+            "next_overall_rate",
+        )
+    )
+
+
+def best_day_dependence(enriched: DataFrame, min_trips: int = MIN_ZONE_HOUR_TRIPS) -> DataFrame:
+    """How much of each zone-hour's earnings its best day brings, and what the other days pay per hour.
+
+    Days whose earnings are equal to the cent tie, and the earliest counts as best.
+    """
+    days = enriched.filter(F.col("pu_zone").isNotNull()).groupBy(*ZONE_HOUR_KEYS, "pickup_date").agg(*_earnings_partials())
+    order = F.struct(F.round("_earnings", 2), -F.unix_date("pickup_date"))
+    best = F.max_by(F.struct("pickup_date", "_earnings", "_seconds"), order)
+    sums = days.groupBy(*ZONE_HOUR_KEYS).agg(
+        F.sum("trip_count").alias("_trips"),
+        F.count(F.lit(1)).alias("active_days"),
+        best.alias("_best"),
+        F.sum("_earnings").alias("_earnings"),
+        F.sum("_seconds").alias("_seconds"),
+    )
+    others = ratio(F.col("_earnings") - F.col("_best._earnings"), (F.col("_seconds") - F.col("_best._seconds")) / 3600)
+    return sums.filter(F.col("_trips") >= min_trips).select(
+        *ZONE_HOUR_KEYS,
+        "active_days",
+        F.col("_best.pickup_date").alias("best_day"),
+        ratio("_best._earnings", "_earnings").alias("best_day_share"),
+        ratio("_earnings", F.col("_seconds") / 3600).alias("earnings_per_hour"),
+        F.when(F.col("active_days") > 1, others).alias("other_days_earnings_per_hour"),
+    )

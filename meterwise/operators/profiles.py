@@ -10,21 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise import schemas
+from meterwise.operators.checks import ACCEPTED_PAYMENT_CODES, check_accepted_values
 from meterwise.operators.clean import REJECTION_RULE_NAMES, rejection_rules
 from meterwise.sizing import broadcast_if_small
 
-ACCEPTED_PAYMENT_CODES = (1, 2, 3, 4, 5, 6)
-
-
 def raw_payment_code_profile(bronze: DataFrame) -> DataFrame:
     """Payment codes outside 1..6 with their row counts; null codes pass."""
-    code = F.col("payment_type")
-    return (
-        bronze.filter(code.isNotNull() & ~code.between(1, 6))
-        .groupBy("payment_type")
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .orderBy("payment_type")
-    )
+    return check_accepted_values(bronze, "payment_type", ACCEPTED_PAYMENT_CODES)
 
 
 def bronze_null_profile(bronze: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterwise.functions import distance_bucket, distance_bucket_rank
 from meterwise.operators.marts import MIN_ZONE_HOUR_TRIPS, ZONE_HOUR_KEYS
 
-ACCURACY = 100_000
+ACCURACY = 1_000
 
 
 def zone_hour_rate_quantiles(enriched: DataFrame, min_trips: int = MIN_ZONE_HOUR_TRIPS) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.operators import marts, profiles, quantiles, reports
+from meterwise.operators import marts, profiles, quantiles, reports, shifts
 from meterwise.operators.checks import mart_checks, run_gate, silver_checks
 from meterwise.operators.clean import clean_trips
 from meterwise.operators.enrich import enrich_trips
@@ -252,18 +252,24 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
     return landed.load_landed_tables(spark, source_dir)
 
 
+def _filed_inputs(spark: SparkSession, source_dir: str, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The inputs with trip rows filed by landing, for loads that read one landing at a time."""
+    trips, landings, zones = _inputs(spark, source_dir)
+    return landed.file_by_landing(spark, trips, wh.path("landed")), landings, zones
+
+
 def reload_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze after every landing is applied in landed order, each replacing its whole source month."""
-    trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "reload_month")
+    trips, landings, _ = _filed_inputs(spark, source_dir, wh)
     loads.load_all_landings(spark, trips, landings, wh.bronze)
     return bz.read_bronze(spark, wh.bronze)
 
 
 def ingest_month_reference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze after every landing is applied with the original clear-then-append loader."""
-    trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "ingest_month_reference")
+    trips, landings, _ = _filed_inputs(spark, source_dir, wh)
     report = loads.ingest_all_original(spark, trips, landings, wh.path("landing"), wh.bronze)
     rows = [(l.load_seq, l.landing_id, l.source_month, total) for l, total in report]
     spark.createDataFrame(rows, "load_seq long, landing_id long, source_month string, bronze_rows long").coalesce(
@@ -306,8 +312,8 @@ CLEARED_MONTH = "2023-03"
 
 def clear_month(spark: SparkSession, source_dir: str, month: str = CLEARED_MONTH) -> DataFrame:
     """Current bronze after the original loader's delete of one pickup month."""
-    trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "clear_month")
+    trips, landings, _ = _filed_inputs(spark, source_dir, wh)
     loads.backfill_bronze(spark, trips, landings, wh.bronze)
     bz.clear_month(spark, wh.bronze, month)
     return bz.read_bronze(spark, wh.bronze)
@@ -328,8 +334,8 @@ def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_silver_incremental_reference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver as the original date-cursor model leaves it after every landing."""
-    trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "refresh_silver_incremental_reference")
+    trips, landings, _ = _filed_inputs(spark, source_dir, wh)
 
     def refresh(_landing) -> None:
         incremental.refresh_silver(spark, bz.read_original_bronze(spark, wh.bronze), wh.silver)
@@ -346,36 +352,13 @@ def incremental_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     one pass over the trip rows.
     """
     trips, landings, _ = _inputs(spark, source_dir)
-    return silver_day_differences(silver_of(spark, source_dir), loads.cursor_silver_rows(trips, landings))
-
-
-def silver_day_differences(full: DataFrame, incremental: DataFrame) -> DataFrame:
-    """Days whose multisets of silver rows differ, with each side's row count.
-
-    Rows are compared whole: per (day, row) the copies on each side are
-    counted in one grouped pass, then days with any mismatch are kept.
-    """
-    tagged = full.withColumn("_side", F.lit(1)).unionByName(incremental.withColumn("_side", F.lit(2)))
-    per_row = tagged.groupBy(*schemas.SILVER_COLUMNS).agg(
-        F.count_if(F.col("_side") == 1).alias("_full"), F.count_if(F.col("_side") == 2).alias("_inc")
-    )
-    return (
-        per_row.groupBy("pickup_date")
-        .agg(
-            F.sum("_full").cast("long").alias("full_trips"),
-            F.sum("_inc").cast("long").alias("incremental_trips"),
-            F.count_if(F.col("_full") != F.col("_inc")).alias("_mismatched"),
-        )
-        .filter(F.col("_mismatched") > 0)
-        .select("pickup_date", "full_trips", "incremental_trips")
-        .orderBy("pickup_date")
-    )
+    return incremental.silver_day_differences(silver_of(spark, source_dir), loads.cursor_silver_rows(trips, landings))
 
 
 def refresh_silver_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver kept exact under reloads: after each landing, rebuild exactly the days it changed."""
-    trips, landings, _ = _inputs(spark, source_dir)
     wh = _warehouse(spark, "refresh_silver_dates")
+    trips, landings, _ = _filed_inputs(spark, source_dir, wh)
     ordered = loads.landings_in_order(landings)
     log = {l.landing_id: l for l in ordered}
     for i, landing in enumerate(ordered):
@@ -385,8 +368,8 @@ def refresh_silver_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def backfill_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every month at once, build silver and the four marts once; trips per silver day."""
-    trips, landings, zones = _inputs(spark, source_dir)
     wh = _warehouse(spark, "backfill_months")
+    trips, landings, zones = _filed_inputs(spark, source_dir, wh)
     tables.load_zones(spark, zones, wh.zones)
     loads.backfill_bronze(spark, trips, landings, wh.bronze)
     runs.build_silver(spark, wh)
@@ -400,8 +383,8 @@ RUN_MONTH = "2023-05"
 
 def run_month(spark: SparkSession, source_dir: str, month: str = RUN_MONTH) -> DataFrame:
     """With every other month loaded, run one month end to end; the gate results."""
-    trips, landings, zones = _inputs(spark, source_dir)
     wh = _warehouse(spark, "run_month")
+    trips, landings, zones = _filed_inputs(spark, source_dir, wh)
     others = [r.source_month for r in landings.select("source_month").distinct().collect() if r.source_month != month]
     runs.prepare_warehouse(spark, trips, landings, zones, wh, sorted(others))
     return runs.run_month(spark, trips, landings, month, wh)
@@ -409,11 +392,11 @@ def run_month(spark: SparkSession, source_dir: str, month: str = RUN_MONTH) -> D
 
 def daily_scheduled_run(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """The daily job on the day the newest month is due: two months after its start."""
-    trips, landings, zones = _inputs(spark, source_dir)
+    wh = _warehouse(spark, "daily_scheduled_run")
+    trips, landings, zones = _filed_inputs(spark, source_dir, wh)
     if run_date is None:
         newest = landings.agg(F.max("source_month")).first()[0]
         run_date = first_day_months_after(newest, 2)
-    wh = _warehouse(spark, "daily_scheduled_run")
     month = runs.target_month(run_date)
     others = [r.source_month for r in landings.select("source_month").distinct().collect() if r.source_month != month]
     runs.prepare_warehouse(spark, trips, landings, zones, wh, sorted(others))
@@ -430,15 +413,14 @@ def first_day_months_after(month: str, months: int):
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched trips as a view and the four marts replaced in full; each mart's row count."""
-    wh = _warehouse(spark, "publish_marts")
-    stored = tables.publish_marts(spark, enriched_of(spark, source_dir), wh.marts)
+    stored = _published(spark, source_dir, _warehouse(spark, "publish_marts"))
     return tables.table_row_count(spark, stored).withColumnRenamed("table_name", "mart_name")
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total rows held in bronze, silver and the zone dimension after a load."""
-    trips, landings, zones = _inputs(spark, source_dir)
     wh = _warehouse(spark, "table_row_counts")
+    trips, landings, zones = _filed_inputs(spark, source_dir, wh)
     tables.load_zones(spark, zones, wh.zones)
     loads.backfill_bronze(spark, trips, landings, wh.bronze)
     runs.build_silver(spark, wh)
@@ -450,3 +432,57 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             "zones": tables.read_zones(spark, wh.zones),
         },
     )
+
+
+def _published(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """The four stored marts. Trips are cleaned once, into silver, which all four read."""
+    tables.load_zones(spark, landed.read_zone_lookup(spark, source_dir), wh.zones)
+    tables.write_silver(spark, silver_of(spark, source_dir), wh.silver, full=True)
+    return runs.build_marts(spark, wh)
+
+
+def reports_from_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five driver reports as one table, read from stored marts only."""
+    wh = _warehouse(spark, "reports_from_marts")
+    _published(spark, source_dir, wh)
+    return runs.stored_reports(spark, wh)
+
+
+def load_monthly_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed file loaded in turn; for each, its rows, the silver days it changed and silver's rows after it."""
+    wh = _warehouse(spark, "load_monthly_files")
+    _, landings, _ = _filed_inputs(spark, source_dir, wh)
+    report = []
+    for landing in loads.landings_in_order(landings):
+        path = f"{wh.path('landed')}/landing_id={landing.landing_id}"
+        file_rows, changed = runs.load_month_file(spark, path, landing, wh)
+        silver_rows = tables.read_silver(spark, wh.silver).count()
+        report.append((landing.load_seq, landing.landing_id, landing.source_month, file_rows, changed, silver_rows))
+    schema = "load_seq long, landing_id long, source_month string, file_rows long, changed_days long, silver_rows long"
+    return spark.createDataFrame(report, schema)
+
+
+def advice_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each month's best-paying zone-hours earn in the month after."""
+    return marts.advice_backtest(enriched_of(spark, source_dir))
+
+
+def best_day_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each zone-hour's earnings comes from its single best day."""
+    return marts.best_day_dependence(enriched_of(spark, source_dir))
+
+
+def waiting_time_between_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earnings per hour by pickup zone and hour, with the wait for the next trip counted as work."""
+    trips = shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips")))
+    return shifts.waiting_time(trips, landed.read_zone_lookup(spark, source_dir))
+
+
+def empty_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a drop-off at an airport is followed by a long unpaid return."""
+    return shifts.empty_returns(shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips"))))
+
+
+def next_hour_after_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a driver earns in the hour after dropping off in each zone."""
+    return shifts.next_hour(shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips"))))

@@ -11,22 +11,29 @@ changed day is ever left stale.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterwise import schemas
+from meterwise.operators import marts, reports
 from meterwise.operators.checks import QualityGateError, mart_checks, run_gate, silver_checks
 from meterwise.operators.clean import clean_trips, rejected_trips
 from meterwise.operators.enrich import enrich_trips
 from meterwise.plans import loads
-from meterwise.plans.incremental import refresh_silver_dates
+from meterwise.plans.incremental import refresh_silver_dates, silver_day_differences
 from meterwise.sources import bronze as bz
 from meterwise.sources.storage import path_exists
-from meterwise.sources.tables import load_zones, publish_marts, read_silver, read_zones, write_silver
+from meterwise.sources.tables import MART_NAMES, load_zones, publish_marts, read_silver, read_zones, write_silver
 
+REPORT_COLUMNS = (
+    "report", "position", "pu_borough", "pu_zone", "pickup_hour", "trip_count", "earnings_per_hour", "avg_fare_per_trip",
+    "payment_method", "avg_fare", "avg_tip", "avg_tip_pct", "pct_trips_with_recorded_tip", "is_airport_trip",
+    "avg_total_per_trip", "avg_duration_min", "avg_dollars_per_minute", "distance_bucket", "avg_total", "trips",
+)
 _DATES = T.StructType([T.StructField("pickup_date", T.DateType(), True)])
 _DONE = T.StructType([T.StructField("days", T.LongType(), False)])
 
@@ -71,17 +78,27 @@ def _dates(df: DataFrame, column: str = "pickup_date") -> set:
     return {r[0] for r in df.select(column).distinct().collect()}
 
 
+def _saved(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _save_days(spark: SparkSession, wh: Warehouse, run: str, days: list[_dt.date]) -> None:
+    spark.createDataFrame([(d,) for d in days], _DATES).coalesce(1).write.parquet(f"{wh.pending}/run={run}")
+
+
+def _mark_done(spark: SparkSession, wh: Warehouse, run: str, days: int) -> None:
+    spark.createDataFrame([(days,)], _DONE).coalesce(1).write.mode("overwrite").parquet(f"{wh.done}/run={run}")
+
+
 def recover_pending(spark: SparkSession, wh: Warehouse) -> int:
-    """Refresh the saved days of any landing whose refresh did not finish."""
-    if not path_exists(spark, wh.pending):
-        return 0
-    pending = spark.read.schema("pickup_date date, landing_id long").parquet(wh.pending)
-    if path_exists(spark, wh.done):
-        done = spark.read.schema("days long, landing_id long").parquet(wh.done)
-        pending = pending.join(done.select("landing_id"), "landing_id", "left_anti")
-    days = [d for d in _dates(pending) if d is not None]
+    """Refresh the saved days of every run that stopped before its refresh was finished."""
+    done = _saved(spark, wh.done, "days long, run string").select("run")
+    pending = _saved(spark, wh.pending, "pickup_date date, run string").join(done, "run", "left_anti").collect()
+    days = sorted({r.pickup_date for r in pending if r.pickup_date is not None})
     if days:
         refresh_silver_dates(spark, bz.read_bronze(spark, wh.bronze), wh.silver, days)
+    for run in {r.run for r in pending}:
+        _mark_done(spark, wh, run, len(days))
     return len(days)
 
 
@@ -108,12 +125,11 @@ def reload_and_refresh(
     current = old_parts[0].landing_id if old_parts else None
     new = loads.landing_rows(trips, landing.landing_id).select(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
     affected = sorted(d for d in {r.pickup_date for r in old_parts} | _dates(new) if d is not None)
-    marker = f"{wh.pending}/landing_id={landing.landing_id}"
-    spark.createDataFrame([(d,) for d in affected], _DATES).coalesce(1).write.mode("overwrite").parquet(marker)
+    run = uuid.uuid4().hex  # a rerun of a landing that was finished before must not count as finished
+    _save_days(spark, wh, run, affected)
     loads.load_landing(spark, trips, landings, landing, wh.bronze, log, current)
     refresh_silver_dates(spark, bz.read_bronze(spark, wh.bronze), wh.silver, affected)
-    done = f"{wh.done}/landing_id={landing.landing_id}"
-    spark.createDataFrame([(len(affected),)], _DONE).coalesce(1).write.mode("overwrite").parquet(done)
+    _mark_done(spark, wh, run, len(affected))
     return affected
 
 
@@ -127,7 +143,9 @@ def build_silver(
         bronze = bz.read_bronze(spark, wh.bronze)
     write_silver(spark, clean_trips(bronze), wh.silver, full=True)
     if quarantine:
-        rejected_trips(bronze).write.mode("overwrite").partitionBy("source_month").parquet(wh.rejected)
+        # Each month's rows meet in a few tasks, so the write gets few files.
+        rejected = rejected_trips(bronze).repartitionByRange("source_month", "tpep_pickup_datetime")
+        rejected.write.mode("overwrite").partitionBy("source_month").parquet(wh.rejected)
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -135,11 +153,67 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.schema(schemas.REJECTED_SCHEMA).parquet(wh.rejected).select(*schemas.REJECTED_SCHEMA.fieldNames())
 
 
+def load_month_file(spark: SparkSession, path: str, landing: loads.Landing, wh: Warehouse) -> tuple[int, int]:
+    """Load one landed file: replace its month in bronze, then refresh the silver days it changed.
+
+    Days of the month's old and new rows are rebuilt from bronze and compared
+    with stored silver as whole rows; only those that differ are written. A
+    file without a needed column raises before anything is overwritten. Returns
+    the file's rows and the number of days changed.
+    """
+    from meterwise.sources.landed import scan_trips
+
+    recover_pending(spark, wh)
+    rows = scan_trips(spark, path).withColumn("landing_id", F.lit(landing.landing_id).cast("long"))
+    bz.validate_trip_schema(rows)
+    old = {day for _, day in bz.bronze_partitions(spark, wh.bronze, [landing.source_month])}
+    touched = sorted(d for d in old | _dates(rows.select(F.to_date("tpep_pickup_datetime").alias("pickup_date"))) if d)
+    run = uuid.uuid4().hex
+    _save_days(spark, wh, run, touched)
+    bz.reload_month(spark, rows, wh.bronze, landing.source_month)
+    on_days = F.col("pickup_date").isin(touched)
+    bronze = bz.read_bronze(spark, wh.bronze)
+    differing = silver_day_differences(
+        clean_trips(bronze.filter(on_days)), read_silver(spark, wh.silver).filter(on_days)
+    )
+    changed = [r.pickup_date for r in differing.collect()]
+    refresh_silver_dates(spark, bronze, wh.silver, changed)
+    _mark_done(spark, wh, run, len(changed))
+    return rows.count(), len(changed)
+
+
 def build_marts(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
     enriched = enrich_trips(read_silver(spark, wh.silver), read_zones(spark, wh.zones))
     return publish_marts(spark, enriched, wh.marts)
 
 
+def stored_reports(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The five driver reports, made from the stored marts: no trip is read.
+
+    ``report`` and ``position`` (from 1) tell which row of which report it is;
+    columns that a report lacks are null.
+    """
+    stored = {name: spark.read.parquet(f"{wh.marts}/{name}") for name in MART_NAMES}
+    zone_hour = stored["earnings_by_zone_hour"]
+    best_first = F.col("earnings_per_hour").desc_nulls_last()
+    places = [F.col(c).asc_nulls_first() for c in ("pu_borough", "pu_zone", "pickup_hour")]
+    by_minute = F.col("avg_dollars_per_minute").desc_nulls_last()
+    made = {
+        "top_zone_hours": (reports.top_zone_hours(zone_hour), [best_first, *places]),
+        "tipping_report": (reports.tipping_report(stored["tipping_by_payment"]), [F.desc("trip_count"), F.asc("payment_method")]),
+        "airport_report": (reports.airport_report(stored["airport_runs"]), [F.desc("is_airport_trip")]),
+        "efficiency_report": (reports.efficiency_report(stored["trip_efficiency"]), [by_minute, reports.bucket_position()]),
+        "best_hours": (marts.best_hours(zone_hour), [best_first, F.asc("pickup_hour")]),
+    }
+    combined = None
+    for name, (report, order) in made.items():
+        # A report has one row per payment method, bucket or hour, or is cut to its top rows.
+        position = F.row_number().over(Window.orderBy(*order)).cast("long")
+        rows = report.withColumn("position", position).withColumn("report", F.lit(name))
+        combined = rows if combined is None else combined.unionByName(rows, allowMissingColumns=True)
+    return combined.select(*REPORT_COLUMNS)
+
+
 def prepare_warehouse(
     spark: SparkSession,
     trips: DataFrame,

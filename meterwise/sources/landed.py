@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterwise import schemas
 from meterwise.sizing import broadcast_if_small
@@ -18,6 +19,34 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_TIMES = (T.TimestampType, T.TimestampNTZType)
+
+
+class TripSchemaError(ValueError):
+    """A landed file lacks a column the silver rules need, or has an unusable type."""
+
+
+def validate_trip_schema(df: DataFrame) -> None:
+    """Check a landed file before anything is overwritten.
+
+    Every column the silver rules read must be present (names compared
+    case-insensitively) with a type that casts to the bronze type.
+    """
+    by_lower = {f.name.lower(): f for f in df.schema.fields}
+    problems = []
+    for name in schemas.REQUIRED_TRIP_COLUMNS:
+        field = by_lower.get(name.lower())
+        if field is None:
+            problems.append(f"missing column {name}")
+            continue
+        want = _TIMES if name.startswith("tpep_") else _NUMERIC
+        if not isinstance(field.dataType, want):
+            problems.append(f"{name} has type {field.dataType.simpleString()}")
+    if problems:
+        raise TripSchemaError("landed file rejected: " + "; ".join(problems))
+
+
 def conform_trip_columns(df: DataFrame, columns=schemas.TRIP_RECORD_COLUMNS) -> DataFrame:
     """Select ``columns`` in canonical order and types, matching names case-insensitively.
 
@@ -39,8 +68,14 @@ def conform_trip_columns(df: DataFrame, columns=schemas.TRIP_RECORD_COLUMNS) ->
 
 
 def read_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every trip row of every landed file, with the landing columns."""
-    return conform_trip_columns(spark.read.parquet(table_path(source_dir, "trip_records")))
+    """Every trip row of every landed file, with the landing columns.
+
+    The schema is checked as read: a table without a column that the silver
+    rules need raises ``TripSchemaError`` instead of reading as nulls.
+    """
+    raw = spark.read.parquet(table_path(source_dir, "trip_records"))
+    validate_trip_schema(raw)
+    return conform_trip_columns(raw)
 
 
 def read_file_landings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,3 +164,15 @@ def load_landed_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
         read_file_landings(spark, source_dir),
         read_zone_lookup(spark, source_dir),
     )
+
+
+def file_by_landing(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:
+    """Store trip rows in ``landing_id=`` folders and read them back.
+
+    Loads that take one landing at a time then read only its folder. Rows are
+    range-partitioned by landing and pickup time, so a large landing is split
+    over several tasks and each folder gets few files.
+    """
+    laid = trips.repartitionByRange("landing_id", "tpep_pickup_datetime")
+    laid.write.mode("overwrite").partitionBy("landing_id").parquet(path)
+    return spark.read.schema(trips.schema).parquet(path).select(trips.columns)

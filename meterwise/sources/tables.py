@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,14 +50,17 @@ def write_silver(
     being rebuilt: any of them that ``silver`` has no row for is emptied, so
     a day left with no valid trip disappears. ``full`` replaces the table.
     """
-    laid = _silver_layout(silver.select(*schemas.SILVER_COLUMNS))
+    rows = silver.select(*schemas.SILVER_COLUMNS)
     if full:
-        laid.write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(path)
+        _silver_layout(rows).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(path)
         return
-    write_dynamic(laid, path, SILVER_PARTITIONS)
+    # The write itself notes which days it had rows for.
+    written = Observation()
+    days = F.concat_ws(",", F.collect_set(F.col("pickup_date").cast("string"))).alias("days")
+    write_dynamic(_silver_layout(rows.observe(written, days)), path, SILVER_PARTITIONS)
     if dates:
-        present = {r[0] for r in silver.select("pickup_date").distinct().collect()}
-        gone = [(d,) for d in dates if d not in present]
+        present = set((written.get["days"] or "").split(","))
+        gone = [(d,) for d in dates if str(d) not in present]
         if gone:
             empty_partitions(spark, path, schemas.SILVER_SCHEMA, SILVER_PARTITIONS, gone)
 

@@ -44,6 +44,20 @@ CASES = [
 @pytest.mark.parametrize("job,fn,sql,folder", CASES)
 def test_job_matches_sql(spark, duck_factory, job, fn, sql, folder):
     source = data_dir(folder)
-    got = [tuple(r) for r in fn(spark, source).collect()]
+    result = fn(spark, source)
     expected = duck_factory(source).sql(sql).fetchall()
-    assert diff_rows(got, expected) == []
+    assert diff_rows([tuple(r) for r in result.collect()], expected, result.columns) == []
+
+
+def test_monthly_zone_hours_match_sql_where_groups_are_large(spark, duck_factory):
+    source = data_dir("sf0.1")
+    result = jobs.earnings_by_zone_hour_monthly(spark, source)
+    got = [tuple(r) for r in result.collect()]
+    expected = duck_factory(source).sql(expected_sql.EARNINGS_BY_ZONE_HOUR_MONTHLY_SQL).fetchall()
+    assert got and diff_rows(got, expected, result.columns) == []
+
+
+def test_comparison_tells_small_differences():
+    assert diff_rows([(1, 10.5)], [(1, 10.6)], ["id", "fare_amount"])
+    assert diff_rows([(1, 2.0)], [(1, 3.0)], ["id", "total_earnings"])
+    assert not diff_rows([(1, 15.3)], [(1, 15.2)], ["id", "hours_worked"])

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.operators.clean import clean_trips
-from meterwise.plans import incremental, loads, runs
+from meterwise.plans import incremental, jobs, loads, runs
 from meterwise.plans.compare import diff_rows
 from meterwise.plans.workspace import Workspace
 from meterwise.sources import bronze as bz
-from meterwise.sources import tables
+from meterwise.sources import landed, tables
+from tests.conftest import data_dir
 from tests.trip_rows import trip, trips_df
 
 JAN1, JAN2, FEB1, FEB3 = 11, 12, 21, 22
@@ -150,7 +151,7 @@ def test_saved_days_are_refreshed_after_a_stop(spark, scenario):
     # but before silver was refreshed.
     spark.createDataFrame([(dt.date(2023, 1, 20),), (dt.date(2022, 12, 31),)], "pickup_date date").write.mode(
         "overwrite"
-    ).parquet(f"{wh.pending}/landing_id={second.landing_id}")
+    ).parquet(f"{wh.pending}/run=stopped")
     loads.load_landing(spark, trips, landings, second, wh.bronze)
     runs.recover_pending(spark, wh)
     days = {r.pickup_date: r.fare_amount for r in tables.read_silver(spark, wh.silver).collect()}
@@ -255,3 +256,66 @@ def test_month_run_stops_before_marts_when_silver_fails(spark, scenario):
     assert sorted(spark.read.parquet(f"{wh.marts}/tipping_by_payment").inputFiles()) == marts_before
     report = spark.read.parquet(wh.path("gates/silver")).collect()
     assert [r.failures for r in report if r.check_name == "accepted_values"] == [1]
+
+
+def test_a_stopped_rerun_is_recovered_by_the_next_month(spark, scenario, monkeypatch):
+    trips, landings = scenario
+    wh = runs.Warehouse(Workspace.fresh(spark, "test-stopped-rerun").root)
+    first, second, other = loads.landings_in_order(landings)
+    for landing in (first, second):
+        runs.reload_and_refresh(spark, trips, landings, landing, wh)
+    # The month's file is corrected in place and runs again, but stops after bronze was replaced.
+    corrected = trips.withColumn("fare_amount", F.when(F.col("landing_id") == second.landing_id, 77.0).otherwise(F.col("fare_amount")))
+    with monkeypatch.context() as patch:
+        patch.setattr(runs, "refresh_silver_dates", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            runs.reload_and_refresh(spark, corrected, landings, second, wh)
+    runs.reload_and_refresh(spark, corrected, landings, other, wh)
+    expected = _rows(clean_trips(bz.read_bronze(spark, wh.bronze)))
+    assert diff_rows(_rows(tables.read_silver(spark, wh.silver)), expected) == []
+    assert any(r.fare_amount == 77.0 for r in tables.read_silver(spark, wh.silver).collect())
+
+
+def test_table_without_a_needed_column_is_rejected(spark, tmp_path):
+    source = data_dir("sf0.001")
+    for name in ("file_landings", "zone_lookup"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{source}/trip_records.parquet").drop("fare_amount").write.parquet(f"{tmp_path}/trip_records.parquet")
+    with pytest.raises(bz.TripSchemaError):
+        jobs.reload_month(spark, str(tmp_path))
+
+
+def test_files_loaded_in_turn_give_the_same_silver_as_a_rebuild(spark, scenario):
+    trips, landings = scenario
+    ws = Workspace.fresh(spark, "test-files")
+    wh = runs.Warehouse(ws.root)
+    landed.file_by_landing(spark, trips, ws.path("landed"))
+    for landing in loads.landings_in_order(landings):
+        path = f"{ws.path('landed')}/landing_id={landing.landing_id}"
+        runs.load_month_file(spark, path, landing, wh)
+        assert runs.load_month_file(spark, path, landing, wh)[1] == 0
+    expected = _rows(clean_trips(landed.current_bronze(trips, landings)))
+    assert diff_rows(_rows(tables.read_silver(spark, wh.silver)), expected) == []
+
+
+def test_filed_landing_is_read_alone(spark, scenario):
+    trips, _ = scenario
+    filed = landed.file_by_landing(spark, trips, Workspace.fresh(spark, "test-filed").path("landed"))
+    plan = loads.landing_rows(filed, JAN1)._jdf.queryExecution().executedPlan().toString()
+    assert "landing_id#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert diff_rows(_rows(filed), _rows(trips)) == []
+
+
+def test_reports_read_only_stored_marts(spark):
+    wh = runs.Warehouse(Workspace.fresh(spark, "test-reports").root)
+    jobs._published(spark, data_dir("sf0.001"), wh)
+    files = runs.stored_reports(spark, wh).inputFiles()
+    assert files and all("/marts/" in f for f in files)
+
+
+def test_rows_after_watermark_are_the_later_days(spark, scenario):
+    trips, landings = scenario
+    bronze = landed.current_bronze(trips, landings)
+    days = sorted({r.pickup_date for r in bronze.collect() if r.pickup_date})
+    later = incremental.rows_after_watermark(bronze, days[0]).collect()
+    assert later and {r.pickup_date for r in later} == set(days[1:])

@@ -2,9 +2,9 @@
 
 Each query reads landed trip files as a stream with a fixed schema and
 keeps its progress in a checkpoint folder, so a restart resumes where it
-stopped. The source must deliver whole landings per micro-batch (one file
-per landing, read with ``maxFilesPerTrigger=1``), because a landing replaces
-its month as a unit.
+stopped. A landing may arrive in any number of files. The landing log is given
+as a function that reads it, since it grows while a query runs; rows wait until
+the log names their landing.
 
 * ``bronze_ingest``       - each landing replaces its source month in bronze.
 * ``clean_trips_stream``  - every arriving row through the silver rules, append only.

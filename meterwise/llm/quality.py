@@ -20,6 +20,7 @@ from meterwise.llm import boosting
 #: Labelled documents used for training, the first in the order of a hash of their id.
 MAX_TRAINING_ROWS = 20_000
 ACCEPT_FROM = 0.7
+STATISTICS = 19
 
 _CLASS = np.full(256, 5)  # other symbols
 _CLASS[list(b" \t\n\r\x0b\x0c")] = 0
@@ -35,7 +36,7 @@ def text_statistics(text: bytes | None) -> list[float]:
     text = text or b""
     words, lines = text.split(), [x for x in text.split(b"\n") if x.strip()]
     if not words:
-        return [0.0] * 19
+        return [0.0] * STATISTICS
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     shares = np.bincount(_CLASS, counts, 6) / len(text)
     seen, pairs = Counter(words), set(zip(words, words[1:]))
@@ -58,7 +59,7 @@ def text_statistics(text: bytes | None) -> list[float]:
 
 
 def _statistics(column: pa.Array) -> np.ndarray:
-    return np.array([text_statistics(t.as_py()) for t in column], dtype=np.float64).reshape(len(column), -1)
+    return np.array([text_statistics(t.as_py()) for t in column], dtype=np.float64).reshape(len(column), STATISTICS)
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> boosting.BoostedTrees:
@@ -70,8 +71,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _statistics(batch.column(1)) if len(batch) else np.empty((0, 1))
-            packed = pa.array([r.tobytes() for r in rows], pa.binary())
+            packed = pa.array([r.tobytes() for r in _statistics(batch.column(1))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["quality", "row"])
 
     chosen = (
@@ -88,7 +88,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
         .toPandas()
         .sort_values(["row", "quality"])  # the same model however the rows arrive
     )
-    rows = np.frombuffer(b"".join(map(bytes, found["row"])), np.float64).reshape(len(found), -1)
+    rows = np.frombuffer(b"".join(map(bytes, found["row"])), np.float64).reshape(len(found), STATISTICS)
     return boosting.train(rows, found["quality"].to_numpy(np.float64))
 
 

@@ -583,3 +583,89 @@ APPEND_BRONZE_SQL = f"""SELECT {_BRONZE_COLUMNS} FROM (
 ROWS_AFTER_WATERMARK_SQL = f"""WITH {SILVER_CTE}
 SELECT {_BRONZE_COLUMNS} FROM bronze
 WHERE pickup_date > (SELECT coalesce(max(pickup_date), DATE '1900-01-01') FROM silver)"""
+
+# A fleet's own trips, by vehicle and shift.
+
+_FLEET_CTE = f"""trips AS (
+    SELECT DISTINCT * FROM vehicle_trips WHERE {_VALID_WHERE}
+), timed AS (
+    SELECT t.*, (SELECT min(n.tpep_pickup_datetime) FROM trips n
+                 WHERE n.vehicle_id = t.vehicle_id AND n.shift_id = t.shift_id
+                   AND n.tpep_pickup_datetime > t.tpep_pickup_datetime) AS next_pickup
+    FROM trips t
+)"""
+
+WAITING_TIME_BETWEEN_TRIPS_SQL = f"""WITH {_FLEET_CTE}, waits AS (
+    SELECT pulocationid, hour(tpep_pickup_datetime) AS pickup_hour, total_amount,
+           date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 3600.0 AS trip_hours,
+           greatest(coalesce(epoch_us(next_pickup) - epoch_us(tpep_dropoff_datetime), 0), 0) / 3.6e9 AS waiting
+    FROM timed
+)
+SELECT z.borough AS pu_borough, z.zone AS pu_zone, pickup_hour, count(*) AS trip_count,
+       sum(trip_hours)::DOUBLE AS trip_hours, sum(waiting)::DOUBLE AS waiting_hours,
+       sum(total_amount) / sum(trip_hours) AS paid_earnings_per_hour,
+       sum(total_amount) / (sum(trip_hours) + sum(waiting)) AS earnings_per_hour
+FROM waits LEFT JOIN zone_lookup z ON z.locationid = pulocationid
+GROUP BY ALL"""
+
+EMPTY_RETURN_RATE_SQL = f"""WITH {_FLEET_CTE}, dropped AS (
+    SELECT dolocationid, next_pickup,
+           (epoch_us(next_pickup) - epoch_us(tpep_dropoff_datetime)) / 6e7 AS unpaid,
+           NOT EXISTS (SELECT 1 FROM trips n
+                       WHERE n.vehicle_id = t.vehicle_id AND n.shift_id = t.shift_id
+                         AND n.tpep_pickup_datetime = t.next_pickup AND n.pulocationid IN (1, 132, 138)) AS away
+    FROM timed t WHERE dolocationid IN (1, 132, 138)
+), judged AS (
+    SELECT *, coalesce(unpaid >= 20 AND away, false) AS is_empty FROM dropped
+)
+SELECT dolocationid, count(*), count(*) FILTER (next_pickup IS NULL), count(*) FILTER (is_empty),
+       (count(*) FILTER (is_empty)) / count(*)::DOUBLE, avg(unpaid) FILTER (is_empty)
+FROM judged GROUP BY 1"""
+
+NEXT_HOUR_AFTER_DROPOFF_SQL = f"""WITH {_FLEET_CTE}, numbered AS (
+    SELECT *, row_number() OVER () AS n FROM trips
+), followed AS (
+    SELECT t.n, t.dolocationid,
+           bool_or(x.tpep_pickup_datetime >= t.tpep_dropoff_datetime + INTERVAL 60 MINUTE) AS goes_on,
+           sum(x.total_amount) FILTER (x.tpep_pickup_datetime >= t.tpep_dropoff_datetime
+               AND x.tpep_pickup_datetime < t.tpep_dropoff_datetime + INTERVAL 60 MINUTE) AS earned,
+           count(*) FILTER (x.tpep_pickup_datetime >= t.tpep_dropoff_datetime
+               AND x.tpep_pickup_datetime < t.tpep_dropoff_datetime + INTERVAL 60 MINUTE) AS pickups
+    FROM numbered t JOIN numbered x USING (vehicle_id, shift_id) GROUP BY ALL
+)
+SELECT dolocationid, count(*), avg(coalesce(earned, 0)), avg((pickups = 0)::INT::DOUBLE)
+FROM followed WHERE goes_on GROUP BY 1"""
+
+BEST_DAY_DEPENDENCE_SQL = f"""WITH {ENRICHED_CTE}, days AS (
+    SELECT pu_borough, pu_zone, pickup_hour, pickup_date, count(*) AS n, sum(total_amount) AS earned,
+           sum(trip_duration_min) / 60 AS hours
+    FROM enriched WHERE pu_zone IS NOT NULL GROUP BY ALL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY pu_borough, pu_zone, pickup_hour
+                                 ORDER BY round(earned, 2) DESC, pickup_date) AS place
+    FROM days
+)
+SELECT pu_borough, pu_zone, pickup_hour, count(*), min(pickup_date) FILTER (place = 1),
+       sum(earned) FILTER (place = 1) / nullif(sum(earned), 0), sum(earned) / sum(hours),
+       sum(earned) FILTER (place > 1) / sum(hours) FILTER (place > 1)
+FROM ranked GROUP BY 1, 2, 3 HAVING sum(n) >= 50"""
+
+ADVICE_BACKTEST_SQL = f"""WITH {ENRICHED_CTE}, months AS (
+    SELECT date_trunc('month', pickup_date)::DATE AS m, pu_borough AS b, pu_zone AS z, pickup_hour AS h,
+           count(*) AS n, sum(total_amount) AS earned, sum(trip_duration_min) / 60 AS hours
+    FROM enriched WHERE pu_zone IS NOT NULL GROUP BY ALL
+), advice AS (
+    SELECT * FROM months WHERE n >= 50
+    QUALIFY row_number() OVER (PARTITION BY m ORDER BY earned / hours DESC,
+                               b NULLS FIRST, z NULLS FIRST, h NULLS FIRST) <= 15
+), later AS (
+    SELECT (m - INTERVAL 1 MONTH)::DATE AS m, b, z, h, n, earned, hours FROM months
+), overall AS (
+    SELECT m, sum(earned) / sum(hours) AS rate FROM later GROUP BY 1
+)
+SELECT o.m, count(a.n), sum(a.earned) / sum(a.hours), coalesce(sum(l.n), 0)::BIGINT, sum(l.earned) / sum(l.hours), o.rate
+FROM overall o
+LEFT JOIN advice a ON a.m = o.m
+LEFT JOIN later l ON l.m = a.m AND l.b IS NOT DISTINCT FROM a.b AND l.z = a.z AND l.h = a.h
+WHERE o.m IN (SELECT m FROM months)
+GROUP BY o.m, o.rate"""

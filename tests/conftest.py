@@ -46,7 +46,7 @@ def duck_factory():
     def make(folder: str):
         if folder not in cache:
             con = duckdb.connect()
-            for t in ("trip_records", "file_landings", "zone_lookup"):
+            for t in ("trip_records", "file_landings", "zone_lookup", "vehicle_trips"):
                 con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
             cache[folder] = con
         return cache[folder]

@@ -23,7 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of line runs that stand in several places."""
-    return lines.drop_repeated_lines(docs).select(docs.columns)
+    return lines.drop_repeated_lines(docs, counts=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring domains, languages and sources to their target weights; no document is repeated."""
-    mixed = mixing.mix_sources(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1)
-    return mixed.select(docs.columns)
+    return mixing.mix_sources(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1, epoch=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,8 +68,11 @@ def repeated_lines(docs: DataFrame, tables: StageTables, min_lines: int = MIN_LI
     return later.select("row_key", F.explode("lines").alias("line")).groupBy("row_key").agg(F.collect_set("line").alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` without later copies of repeated line runs, plus ``n_lines`` and ``n_removed``.
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, counts: bool = True) -> DataFrame:
+    """``docs`` without later copies of repeated line runs.
+
+    With ``counts``, the columns ``n_lines`` and ``n_removed`` are added, in
+    place of columns of these names in ``docs``.
 
     A run of at least ``min_lines`` lines that also stands earlier, in a
     document with a smaller ``doc_id`` or further up in the same one, is
@@ -91,8 +94,9 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     columns = [
         F.col("_text").alias(c) if c == "text" else F.length("_text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col("_row")[c].alias(c)
         for c in docs.columns
+        if not (counts and c.lower() in ("n_lines", "n_removed"))
     ]
-    counts = [F.coalesce(F.size(F.col(c)), F.lit(0)) for c in ("_lines", "_removed")]
-    return changed.select(
-        *columns, F.greatest(counts[0], F.lit(0)).alias("n_lines"), F.greatest(counts[1], F.lit(0)).alias("n_removed")
-    )
+    if counts:
+        sizes = {"n_lines": "_lines", "n_removed": "_removed"}
+        columns += [F.greatest(F.coalesce(F.size(F.col(c)), F.lit(0)), F.lit(0)).alias(name) for name, c in sizes.items()]
+    return changed.select(*columns)

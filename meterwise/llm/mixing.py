@@ -74,8 +74,11 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 4,
     seed: int = 17,
+    epoch: str | None = "epoch",
 ) -> DataFrame:
-    """``docs`` in the asked mixture, with ``epoch`` (from 0) telling repeats of a document apart.
+    """``docs`` in the asked mixture; the column ``epoch`` (from 0) tells repeats of a document apart.
+
+    It takes the place of a column of that name in ``docs``; None leaves it out.
 
     The budget is ``budget_share`` times the estimated tokens of all documents.
     No document is used more than ``max_epochs`` times. A leaf's part epoch
@@ -129,4 +132,5 @@ def mix_sources(
     again = F.when(F.col("end").isNull() | (turn < F.col("end")), 1).otherwise(0)
     uses = F.least(F.col("epochs") + again, F.lit(max_epochs))
     repeats = F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1)).otherwise(F.array().cast("array<int>")))
-    return chosen.select("doc", repeats.alias("epoch")).select(*[F.col("doc")[c].alias(c) for c in docs.columns], "epoch")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if epoch is None or c.lower() != epoch.lower()]
+    return chosen.select("doc", repeats.alias("use")).select(*kept, *([F.col("use").alias(epoch)] if epoch else []))

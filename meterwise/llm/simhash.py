@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.stages import StageTables, connected_components, merge_links
@@ -55,15 +55,21 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def _text_key() -> Column:
+    """Tells texts that share a ``doc_id`` apart."""
+    return F.xxhash64("text")
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for every row of ``docs``; ``fp`` holds the 64 bits as a long."""
+    """``(doc_id, text_key, fp)`` for every row of ``docs``; ``fp`` holds the 64 bits as a long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            found = np.array([simhash(t.as_py(), shingle_words) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))], ["doc_id", "text_key", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fp long")
+    texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("binary"))
+    return texts.mapInArrow(run, "doc_id long, text_key long, fp long")
 
 
 def _choose_split(points: np.ndarray, max_bits: int) -> tuple[np.uint64, int] | None:
@@ -143,14 +149,15 @@ def links_within(points: np.ndarray, max_bits: int) -> np.ndarray:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fp, component_id)``: fingerprints, and groups linked by near-equal ones.
+    """``(doc_id, text_key, fp, component_id)``: fingerprints, and groups linked by near-equal ones.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked; ``component_id`` is the smallest ``doc_id`` reachable by links.
     Null, empty and word-free texts have fingerprint 0 and are linked like any
     other. Rows with a null ``doc_id`` are fingerprinted and link others, but
-    never name a group. Repeated rows stay repeated. No table row gives an
-    empty result. Only ``doc_id`` and ``text`` are read.
+    never name a group. Repeated rows stay repeated; ``text_key``, a hash of the
+    text, tells rows of one ``doc_id`` apart. No table row gives an empty
+    result. Only ``doc_id`` and ``text`` are read.
     """
     tables = StageTables(docs.sparkSession, "simhash")
     marked = tables.store(fingerprints(docs, shingle_words))
@@ -176,15 +183,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     )
     smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     named = tables.store(grouped.join(smallest, "root").select("fp", "component_id"))
-    return marked.join(named, "fp").select("doc_id", "fp", "component_id")
+    return marked.join(named, "fp").select("doc_id", "text_key", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the smallest ``doc_id``.
 
     All columns stay. Rows with a null ``doc_id`` stay, as they cannot be told
-    apart. Rows that repeat a kept ``doc_id`` stay with it.
+    apart. Rows that share a ``doc_id`` but not a text are judged by themselves;
+    those that repeat a kept document stay with it.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id")
+    copies = found.select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("copy_id"), _text_key().alias("copy_key"))
+    return rows.join(copies, ["copy_id", "copy_key"], "left_anti").select("row.*")

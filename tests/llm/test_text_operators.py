@@ -208,6 +208,26 @@ def test_quality_and_toxicity_tell_held_out_documents(spark):
     assert np.mean([(toxic[i] >= 0.5) == (i % 3 != 0 and i % 4 == 1) for i in range(300, 400)]) > 0.9
 
 
+def test_columns_named_like_an_output(spark):
+    docs = texts(spark, ["a\nb", "a\nb\nc"]).withColumns({"Epoch": F.lit("mine"), "n_lines": F.lit("mine"), "row": F.lit("mine")})
+    counted = lines.drop_repeated_lines(docs)
+    assert counted.columns.count("n_lines") == 1 and {r.n_lines for r in counted.collect()} == {2, 3}
+    mixed = mixing.mix_sources(docs, [F.col("source")], {})
+    assert [c.lower() for c in mixed.columns].count("epoch") == 1 and {r.epoch for r in mixed.collect()} == {0}
+    for same in (
+        lines.drop_repeated_lines(docs, counts=False),
+        mixing.mix_sources(docs, [F.col("source")], {}, epoch=None),
+        simhash.drop_near_duplicates(docs),
+    ):
+        assert same.columns == docs.columns and {(r.Epoch, r.n_lines, r["row"]) for r in same.collect()} == {("mine",) * 3}
+
+
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    one, other = sentences(2, seed=8)
+    rows = [(1, one, "en", "a", 0, None), (2, one, "en", "a", 0, None), (2, other, "en", "a", 0, None)]
+    assert {(r.doc_id, r.text) for r in simhash.drop_near_duplicates(frame(spark, rows)).collect()} == {(1, one), (2, other)}
+
+
 def test_trees_without_rows_are_undecided():
     assert boosting.train(np.empty((0, 2)), np.empty(0)).probabilities(np.zeros((3, 2))).tolist() == [0.5] * 3
 

@@ -16,6 +16,7 @@ strings come out as overlapping parts, which cover the same bytes.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,9 @@ SHARD_BYTES = 2_000_000
 KEY_BYTES = 8
 #: Windows in a string.
 MAX_WINDOWS = 128
+#: Suffixes put in order at a time, and spans held before those that touch are merged.
+SORTED_AT_ONCE = 50_000
+SPANS_HELD = 250_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -120,8 +124,7 @@ def maximal_repeats(
     """``(length, strings, offsets)`` of each maximal repeat that stands in two documents or more.
 
     ``data`` joins strings of these ``lengths`` and ``docs``; each repeat comes
-    with all its occurrences, longer repeats before the shorter ones that they
-    lie in.
+    with all its occurrences.
     """
     starts = np.cumsum(lengths) - lengths
     string = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
@@ -155,18 +158,30 @@ def maximal_repeats(
         return
     spread = np.minimum.reduceat(doc, edges) != np.maximum.reduceat(doc, edges)
     low, high = np.minimum.reduceat(before, edges), np.maximum.reduceat(before, edges)
-    keep = np.repeat(spread & ((low < 0) | (low != high)), sizes)
+    edge_kept = spread & ((low < 0) | (low != high))
+    keep = np.repeat(edge_kept, sizes)
     window, doc, before = window[keep], doc[keep], before[keep]
 
     text, end = data.tobytes(), (starts + lengths)[string[window]]
-    suffixes = [text[i:j] for i, j in zip(window.tolist(), end.tolist())]
-    rank = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    array = np.array(rank, np.int64)
-    doc, before, window = doc[array], before[array], window[array]
+    # An interval lies within the suffixes of one mark, so a few marks at a time can be put in order.
+    bounds = np.append(0, np.cumsum(sizes[edge_kept]))
+    cuts = np.searchsorted(bounds, np.arange(0, len(window) + SORTED_AT_ONCE, SORTED_AT_ONCE)).clip(max=len(bounds) - 1)
+    for low, high in itertools.pairwise(bounds[np.unique(cuts)].tolist()):
+        part = slice(low, high)
+        suffixes = [text[i:j] for i, j in zip(window[part].tolist(), end[part].tolist())]
+        rank = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+        array = low + np.array(rank, np.int64)
+        for length, first, after in _intervals([suffixes[i] for i in rank], doc[array], before[array], min_bytes):
+            at = window[array[first:after]]
+            yield length, string[at], offset[at]
+
+
+def _intervals(suffixes: list[bytes], doc: np.ndarray, before: np.ndarray, min_bytes: int) -> Iterator[tuple[int, int, int]]:
+    """Common prefix, first suffix and end of the intervals of sorted suffixes that are maximal repeats."""
     open_: list[tuple[int, int]] = []  # (common prefix, first suffix) of the intervals around the scan
     previous = b""
-    for i in range(len(rank) + 1):
-        common, here = 0, suffixes[rank[i]] if i < len(rank) else b""
+    for i in range(len(suffixes) + 1):
+        common, here = 0, suffixes[i] if i < len(suffixes) else b""
         if i and here[:min_bytes] == previous[:min_bytes]:
             n = min(len(here), len(previous))
             apart = int.from_bytes(here[:n]) ^ int.from_bytes(previous[:n])
@@ -176,7 +191,7 @@ def maximal_repeats(
             length, left = open_.pop()
             b, d = before[left:i], doc[left:i]
             if (b[0] < 0 or b.min() != b.max()) and d.min() != d.max():
-                yield length, string[window[left:i]], offset[window[left:i]]
+                yield length, left, i
         if common and (not open_ or open_[-1][0] < common):
             open_.append((common, left))
         previous = here
@@ -252,10 +267,15 @@ def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) ->
         strings = [_unpack(b) for b in part["blob"][part["open"]]]
         if strings:
             doc, start, length, data = (np.concatenate(c) for c in zip(*strings))
+            del strings
+            held = 0
             for n, string, offset in maximal_repeats(data, length, doc, min_bytes):
                 own = doc[string]
                 later = own > own.min()
                 found.append((own[later], (start[string] + offset)[later], np.full(int(later.sum()), n)))
+                held += len(own)
+                if held > SPANS_HELD:
+                    found, held = [merged_spans(*(np.concatenate(c) for c in zip(*found)))], 0
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 3
         return pd.DataFrame(dict(zip(("doc_id", "start", "length"), merged_spans(*columns))))
 

@@ -121,6 +121,20 @@ def test_maximal_repeats_have_all_occurrences():
     assert found == [(len(shared), [(0, 1), (1, 1), (2, 1)])]
 
 
+def test_repeats_do_not_depend_on_how_many_suffixes_are_sorted_at_once(monkeypatch):
+    rng = random.Random(6)
+    parts = [t.encode() for t in sentences(8, seed=3, words=30)]
+    strings = [b"%d" % rng.randrange(9) + rng.choice(parts)[rng.randrange(40) :] for _ in range(200)]
+    data, lengths = np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings])
+
+    def repeats(at_once):
+        monkeypatch.setattr(passages, "SORTED_AT_ONCE", at_once)
+        found = passages.maximal_repeats(data, lengths, np.arange(200), 50)
+        return sorted((n, sorted(zip(s.tolist(), o.tolist()))) for n, s, o in found)
+
+    assert repeats(10) == repeats(10**6) != []
+
+
 def plain_lines(rows):
     first, out = {}, {}
     solid = {doc: [(i, line) for i, line in enumerate(text.split("\n")) if line.strip(" ")] for doc, text in rows}

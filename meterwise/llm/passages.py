@@ -31,7 +31,9 @@ from meterwise.llm.stages import StageTables
 #: Text read before its strings are sent on, and bytes of strings aimed at in a shard.
 CHUNK_BYTES = 1_000_000
 SEND_BYTES = 16_000_000
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 8_000_000
+#: Keys of a shard are searched in so many parts: large shards travel well compressed, small parts need little memory.
+SHARD_PARTS = 4
 KEY_BYTES = 8
 #: Windows in a string.
 MAX_WINDOWS = 128
@@ -94,10 +96,10 @@ def _pack(columns: list[np.ndarray]) -> bytes:
     return np.int64(len(raw[0])).tobytes() + zstandard.compress(b"".join(split) + columns[-1].tobytes(), 3)
 
 
-def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(blob: bytes, columns: int) -> tuple[np.ndarray, ...]:
     n, data = int(np.frombuffer(blob[:8], "<i8")[0]), np.frombuffer(zstandard.decompress(blob[8:]), np.uint8)
-    numbers = [np.cumsum(np.ascontiguousarray(data[8 * n * i : 8 * n * (i + 1)].reshape(8, n).T).view("<i8").ravel()) for i in range(3)]
-    return *numbers, data[24 * n :]
+    numbers = [np.cumsum(np.ascontiguousarray(data[8 * n * i : 8 * n * (i + 1)].reshape(8, n).T).view("<i8").ravel()) for i in range(columns)]
+    return *numbers, data[8 * columns * n :]
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -224,12 +226,13 @@ def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) ->
                         first[text[a:b]] = i
             known = merged_spans(doc[~keep], start[~keep], length[~keep])
             rows, blobs, kinds = [], [], []
-            shard = (key % np.uint64(shards)).astype(np.int64)
+            piece = (key % np.uint64(shards * SHARD_PARTS)).astype(np.int64)
+            shard = piece // SHARD_PARTS
             at = np.flatnonzero(keep)
-            at = at[np.argsort(shard[at], kind="stable")]
+            at = at[np.argsort(piece[at], kind="stable")]
             for part in np.split(at, np.flatnonzero(np.diff(shard[at])) + 1):
                 rows.append(shard[part[0]])
-                blobs.append(_pack([doc[part], start[part], length[part], _gather(data, place[part], length[part])]))
+                blobs.append(_pack([piece[part], doc[part], start[part], length[part], _gather(data, place[part], length[part])]))
                 kinds.append(True)
             if len(known[0]):
                 rows.append(shard[0])
@@ -263,12 +266,14 @@ def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) ->
             yield sent()
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        found = [_unpack(b)[:3] for b in part["blob"][~part["open"]]]
-        strings = [_unpack(b) for b in part["blob"][part["open"]]]
-        if strings:
-            doc, start, length, data = (np.concatenate(c) for c in zip(*strings))
-            del strings
-            held = 0
+        found = [_unpack(b, 3)[:3] for b in part["blob"][~part["open"]]]
+        strings = [_unpack(b, 4) for b in part["blob"][part["open"]]]
+        held = 0
+        pieces, *strings = (np.concatenate(c) for c in zip(*strings)) if strings else (np.empty(0, np.int64),)
+        for piece in np.unique(pieces):
+            doc, start, length = (c[pieces == piece] for c in strings[:3])
+            place = np.cumsum(strings[2]) - strings[2]
+            data = _gather(strings[3], place[pieces == piece], length)
             for n, string, offset in maximal_repeats(data, length, doc, min_bytes):
                 own = doc[string]
                 later = own > own.min()

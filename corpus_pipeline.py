@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwise.llm import jobs, lines, mixing, packing, quality, simhash
 from meterwise.llm.stages import StageTables
 
-#: Share of the estimated tokens that the mixture holds; the rest is what overweight sources have too much of.
-MIX_SHARE = 0.8
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents and drop those it rejects."""
@@ -32,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their target weights; no document is repeated."""
-    return mixing.mix_sources(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1, epoch=None)
+    """Cut domains that exceed their target weight, first where a language or source is overweight; no document is repeated."""
+    return mixing.mix_sources(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=None, max_epochs=1, epoch=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

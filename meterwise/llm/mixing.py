@@ -46,7 +46,9 @@ def leaf_budgets(leaves: DataFrame, levels: int, weights: dict[tuple[str, ...],
     """``(l0 .. ln, available, budget)`` from leaves ``(l0 .. ln, available, capacity)``.
 
     ``weights`` maps a path from the top, such as ``("web", "en")``, to the
-    node's weight among its siblings; unnamed nodes weigh 1.
+    node's weight among its siblings; unnamed nodes weigh 1. ``budget`` is an
+    aggregate of the top nodes, which also have a ``target``: the share of all
+    available tokens that their weight asks for.
     """
     table = F.create_map(*[x for path, w in weights.items() for x in (F.lit("\x1f".join(path)), F.lit(float(w)))]) if weights else None
     upper: DataFrame | None = None
@@ -57,8 +59,11 @@ def leaf_budgets(leaves: DataFrame, levels: int, weights: dict[tuple[str, ...],
         nodes = nodes.withColumn("node", node).withColumn("weight", F.coalesce(table[F.col("node")], F.lit(1.0)) if weights else F.lit(1.0))
         nodes = nodes.where("weight > 0")
         if upper is None:
-            total = nodes.agg(budget.alias("total"))
-            nodes = nodes.join(F.broadcast(total)).withColumn("top", F.lit(0))  # one row
+            nodes = nodes.withColumn("top", F.lit(0))
+            everyone = Window.partitionBy("top")
+            target = F.sum("available").over(everyone) * F.col("weight") / F.sum("weight").over(everyone)
+            total = nodes.withColumn("target", target).agg(budget.alias("total"))
+            nodes = nodes.join(F.broadcast(total))  # one row
         else:
             nodes = nodes.join(upper, path[:-1])
         shared = _share_out(nodes, path[:-1] or ["top"])
@@ -71,7 +76,7 @@ def mix_sources(
     docs: DataFrame,
     levels: list[Column],
     weights: dict[tuple[str, ...], float],
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     max_epochs: int = 4,
     seed: int = 17,
     epoch: str | None = "epoch",
@@ -81,6 +86,9 @@ def mix_sources(
     It takes the place of a column of that name in ``docs``; None leaves it out.
 
     The budget is ``budget_share`` times the estimated tokens of all documents.
+    With None it is what the weights leave of them: a top node that holds more
+    than its weight's share of all tokens is cut to that share, and the others
+    stay whole, so documents that are on target are all kept.
     No document is used more than ``max_epochs`` times. A leaf's part epoch
     ends before the document that would exceed its budget. Null levels count as
     an empty name. Documents without text cost nothing: they come with every
@@ -94,7 +102,8 @@ def mix_sources(
     turns = tables.store(docs.select(*paths, "doc_id", estimated_tokens().alias("tokens")))
     leaves = turns.groupBy(*names).agg(F.sum("tokens").cast("double").alias("available"))
     leaves = tables.store(leaves.withColumn("capacity", F.col("available") * max_epochs))
-    plan = leaf_budgets(leaves, len(levels), weights, F.sum("available") * budget_share)
+    budget = F.sum(F.least("available", "target")) if budget_share is None else F.sum("available") * budget_share
+    plan = leaf_budgets(leaves, len(levels), weights, budget)
     whole = F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available") + 1e-9)).otherwise(1).cast("int")
     plan = plan.withColumn("epochs", F.least(whole, F.lit(max_epochs)))
     plan = broadcast_if_small(

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from meterwise.llm import boosting, licences, lines, mixing, packing, passages, quality, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -211,6 +212,17 @@ def test_mixture_holds_its_budget(spark):
     assert once.groupBy("doc_id").count().where("count > 1").isEmpty() and once.count() == 3600
 
 
+def test_the_pipeline_mix_cuts_only_what_exceeds_the_weights(spark):
+    def kept(crawled, curated):
+        rows = [(i, "x" * 40, "en", "src0" if i < crawled else "src1", 40, None) for i in range(crawled + curated)]
+        mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows), "")
+        return {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+
+    assert kept(0, 500) == {"src1": 500}
+    assert kept(300, 700) == {"src0": 300, "src1": 700}
+    assert kept(100, 900) == {"src0": 100, "src1": 700}
+
+
 def test_quality_and_toxicity_tell_held_out_documents(spark):
     plain = sentences(400, seed=9)
     values = [t.upper() + " !!" * 20 if i % 3 == 0 else t + (" you vile oaf" if i % 4 == 1 else "") for i, t in enumerate(plain)]

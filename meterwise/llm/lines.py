@@ -7,11 +7,13 @@ that common prefix: they are one interval of the suffix array, whose members
 would stand side by side. The first suffix of an interval is the copy to keep;
 the others start later copies, and where they follow each other they make up
 one maximal repeated run. Longer common prefixes only subdivide an interval,
-so doubling ends at the shortest run that counts.
+so doubling ends at the shortest run that counts. A long line is a run by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from meterwise.llm.stages import StageTables
 
 #: Shortest repeated run, in lines that are not blank; must be a power of two.
 MIN_LINES = 2
+#: Characters from which a single line is a run: shorter ones, such as headings and list items, may repeat by chance.
+LONG_LINE = 50
 
 
 def _row_key() -> Column:
@@ -26,34 +30,42 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _doubled(names: Column, half: int) -> Column:
-    """Names of all prefixes of length ``2 * half`` from the names of those of length ``half``."""
-    later = F.slice(names, half + 1, F.greatest(F.size(names) - half, F.lit(0)))
-    first = F.slice(names, 1, F.greatest(F.size(names) - half, F.lit(0)))
-    return F.zip_with(first, later, lambda a, b: F.xxhash64(a, b))
+def _doubled(values: Column, half: int, join: Callable[[Column, Column], Column]) -> Column:
+    """Values of all prefixes of length ``2 * half``, joined from the values of those of length ``half``."""
+    later = F.slice(values, half + 1, F.greatest(F.size(values) - half, F.lit(0)))
+    first = F.slice(values, 1, F.greatest(F.size(values) - half, F.lit(0)))
+    return F.zip_with(first, later, join)
 
 
 def suffix_names(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``(row_key, doc_id, start, name, lines)``: the first ``min_lines`` lines of every suffix.
+    """``(row_key, doc_id, start, name, lines)``: the first ``min_lines`` lines of every suffix, and every long line.
 
-    ``lines`` holds their line numbers, from 0, blank lines counted.
+    ``lines`` holds their line numbers, from 0, blank lines counted, and
+    ``start`` the first of them. Runs of long lines only are left out, as each
+    of their lines is there by itself.
     """
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
     solid = F.filter(numbered, lambda x: F.trim(x["line"]) != "")
     rows = docs.select(
         _row_key().alias("row_key"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.transform(solid, lambda x: F.struct(x["i"].alias("i"), F.xxhash64(x["line"]).alias("id"))).alias("solid"),
-    ).select("row_key", "doc_id", F.col("solid.i").alias("i"), F.col("solid.id").alias("names"))
-    numbers, length = F.transform("i", lambda i: F.array(i)), 1
-    names = F.col("names")
+        F.transform(
+            solid,
+            lambda x: F.struct(
+                F.xxhash64(x["line"]).alias("name"), F.array(x["i"]).alias("lines"), (F.length(x["line"]) < LONG_LINE).alias("short")
+            ),
+        ).alias("solid"),
+    )
+    names, numbers, short, length = F.col("solid.name"), F.col("solid.lines"), F.col("solid.short"), 1
     while length < min_lines:
-        names = _doubled(names, length)
-        left = F.slice(numbers, 1, F.greatest(F.size(numbers) - length, F.lit(0)))
-        right = F.slice(numbers, length + 1, F.greatest(F.size(numbers) - length, F.lit(0)))
-        numbers, length = F.zip_with(left, right, lambda a, b: F.concat(a, b)), 2 * length
-    return rows.select("row_key", "doc_id", F.posexplode(F.arrays_zip(names.alias("name"), numbers.alias("lines")))).select(
-        "row_key", "doc_id", F.col("pos").alias("start"), F.col("col.name").alias("name"), F.col("col.lines").alias("lines")
+        names = _doubled(names, length, lambda a, b: F.xxhash64(a, b))
+        numbers = _doubled(numbers, length, lambda a, b: F.concat(a, b))
+        short = _doubled(short, length, lambda a, b: a | b)
+        length *= 2
+    runs = F.filter(F.arrays_zip(names.alias("name"), numbers.alias("lines"), short.alias("short")), lambda x: x["short"])
+    long = F.filter("solid", lambda x: ~x["short"])
+    return rows.select("row_key", "doc_id", F.explode(F.concat(runs, long)).alias("run")).select(
+        "row_key", "doc_id", F.col("run.lines")[0].alias("start"), F.col("run.name").alias("name"), F.col("run.lines").alias("lines")
     )
 
 
@@ -74,10 +86,11 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, counts: boo
     With ``counts``, the columns ``n_lines`` and ``n_removed`` are added, in
     place of columns of these names in ``docs``.
 
-    A run of at least ``min_lines`` lines that also stands earlier, in a
-    document with a smaller ``doc_id`` or further up in the same one, is
-    removed; the first copy of every line stays. Blank lines are not compared
-    and stay, unless nothing else is left, which gives an empty text. Null
+    A run of at least ``min_lines`` lines, or a single line of ``LONG_LINE``
+    characters or more, is removed if it also stands earlier, in a document
+    with a smaller ``doc_id`` or further up in the same one; the first copy of
+    every line stays. Blank lines are not compared and stay, unless nothing
+    else is left, which gives an empty text. Null
     texts stay null with 0 lines. Every row and column stays; rows that repeat
     id and text are one document and keep the same lines. ``n_chars``, if
     there is one, follows the new text.

@@ -160,6 +160,13 @@ def test_repeated_line_runs_match_a_scan(spark):
     assert all(r.n_chars == len(r.text) for r in result)
 
 
+def test_long_lines_repeat_by_themselves(spark):
+    long, other = (t[:60].strip("w") for t in sentences(2, seed=12))
+    values = [f"a\n{long}\nb", long, f"c\n{long}\nd\n{other}", f"a\n{other}\n{long}", "a", "c"]
+    result = {r.doc_id: r.text for r in lines.drop_repeated_lines(texts(spark, values)).collect()}
+    assert result == {0: values[0], 1: "", 2: f"c\nd\n{other}", 3: "a", 4: "a", 5: "c"}
+
+
 def test_packed_ids_come_back_whole(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     values = sentences(30, words=400) + ["", None, "<|endoftext|> é\n\n x"]

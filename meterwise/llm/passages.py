@@ -246,6 +246,8 @@ def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) ->
                 return
             ends = np.cumsum([len(p) for p in parts])
             start, length, key = keyed_strings(data, ends, min_bytes)
+            if not len(start):
+                return
             owner = np.searchsorted(ends, start, side="right")
             begin = np.concatenate(([0], ends[:-1]))
             held.append((np.array(ids, np.int64)[owner], start - begin[owner], length, key, _gather(data, start, length)))

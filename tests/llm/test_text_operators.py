@@ -114,6 +114,11 @@ def test_passages_match_a_scan_of_all_windows(spark):
     assert got == plain_passages([(i, (t or "").encode()) for i, t in enumerate(values)])
 
 
+def test_short_texts_hold_no_passages(spark):
+    docs = texts(spark, ["thirty bytes of text, about so."] * 8).coalesce(1)
+    assert {(r.n_bytes, r.n_removed, r.kept) for r in passages.drop_repeated_passages(docs).collect()} == {(31, 0, b"thirty bytes of text, about so.")}
+
+
 def test_maximal_repeats_have_all_occurrences():
     shared = b"the quick brown fox jumps over the lazy dog and runs away home"
     strings = [b"1" + shared + b"a", b"2" + shared + b"b", b"3" + shared + b"c"]

@@ -5,7 +5,10 @@ its nearest two, so shards overlap. Every shard builds a flat graph: each
 vector's nearest others, pruned so that no neighbour is much nearer to another
 one than to the vector itself. The lists that a vector has in several shards
 are united. A search walks greedily from the shard's medoid towards the query,
-then widens over all neighbours that lie within the similarity bound. Each
+then widens over all neighbours that lie within the similarity bound. A vector
+is searched in every shard whose centre is nearly as close as its nearest one.
+How nearly is told by an audit of sampled vectors against all of their label,
+and by partners made up at the similarity bound, as links may be rare. Each
 shard audits its recall on a few vectors against a full scan, and scans fully
 where the graph misses too much. Links are cosines computed in double
 precision, so none is below the bound.
@@ -34,6 +37,11 @@ DEGREE = 24
 PRUNE = 1.2
 AUDITED = 64
 LEAST_RECALL = 0.98
+#: Vectors of a label that are compared with all others of it, and partners made up for them.
+SAMPLED = 256
+MADE_UP = 4096
+#: Steps in a unit of similarity in which the audit counts.
+STEPS = 200
 
 
 def build_graph(x: np.ndarray) -> np.ndarray:
@@ -88,8 +96,8 @@ def search_graph(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: f
     return queries[i[apart]], j[apart]
 
 
-def _scan(x: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    i, j = np.nonzero(x[queries] @ x.T >= least)
+def _scan(x: np.ndarray, stored: int, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    i, j = np.nonzero(x[queries] @ x[:stored].T >= least)
     apart = queries[i] != j
     return queries[i[apart]], j[apart]
 
@@ -111,6 +119,32 @@ def _unit(rows: pd.Series) -> np.ndarray:
     return np.stack([np.pad(np.frombuffer(r, "<f8"), (0, width - len(r) // 8)) for r in rows])
 
 
+def stored_in(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The shards that hold each vector, nearest first."""
+    parts = [np.argsort(-(x[i : i + 1024] @ centres.T), axis=1, kind="stable")[:, :OVERLAP] for i in range(0, len(x), 1024)]
+    return np.concatenate(parts) if parts else np.empty((0, OVERLAP), np.int64)
+
+
+def lacking(near: np.ndarray, i: np.ndarray, shards: np.ndarray) -> np.ndarray:
+    """How much farther than its nearest centre vector ``i`` must look to meet a partner held in ``shards``.
+
+    ``near`` has the similarity of each vector to each centre.
+    """
+    return near.max(axis=1)[i] - near[i[:, None], shards].max(axis=1)
+
+
+def made_up_reach(x: np.ndarray, centres: np.ndarray, least: float) -> float:
+    """How far vectors must look to meet partners that lie at the similarity bound in random directions."""
+    if not len(x):
+        return 2.0  # everywhere
+    i = np.arange(MADE_UP) % len(x)
+    away = np.random.default_rng(5).normal(size=(MADE_UP, x.shape[1]))
+    away -= np.einsum("id,id->i", away, x[i])[:, None] * x[i]
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    partners = least * x[i] + np.sqrt(max(0.0, 1 - least * least)) * away
+    return float(np.quantile(lacking(x @ centres.T, i, stored_in(partners, centres)), LEAST_RECALL))
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors``.
 
@@ -143,62 +177,110 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     share = max(SHARD_SIZE, -(-distinct.count() // MAX_CENTRES))
     large = sizes.where(F.col("count") > share).select("label", F.ceil(F.col("count") / share).alias("shards"))  # at most MAX_CENTRES
     wanted = {r.label: r.shards for r in large.collect()}
-    every = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(share // 4)) == 0
+    dense = min(SAMPLED, max(4, 4 * MAX_CENTRES // max(1, sum(wanted.values()))))  # sampled vectors a shard
+    every = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(max(1, share // dense))) == 0
     sample = distinct.join(F.broadcast(large), "label").where(every).select("label", "v").toPandas() if wanted else None
-    centres = {label: _unit(sample["v"][sample["label"] == label])[: max(2, n)] for label, n in wanted.items() if (sample["label"] == label).any()}
+    sampled = {label: _unit(rows) for label, rows in sample.groupby("label")["v"]} if wanted else {}
+    centres = {label: x[: max(2, wanted[label])] for label, x in sampled.items()}
+    audited = {label: x[len(centres[label]) :][:SAMPLED] for label, x in sampled.items()}
+    reach = {label: made_up_reach(x, centres[label], least) for label, x in audited.items()}
+
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
+        near = {label: x @ centres[label].T for label, x in audited.items()}
+        for batch in batches:
+            for label, rows in batch.to_pandas().groupby("label")["v"]:
+                if len(audited.get(label, ())):
+                    x = _unit(rows)
+                    cosine = audited[label] @ x.T
+                    i, j = np.nonzero((cosine >= least) & (cosine < 1 - 1e-12))  # not with itself
+                    met, j = np.unique(j, return_inverse=True)
+                    steps = np.ceil(STEPS * lacking(near[label], i, stored_in(x[met], centres[label])[j])).astype(np.int64)
+                    counts[label] = counts.get(label, 0) + np.bincount(steps, minlength=2 * STEPS + 2)
+        rows = [(label, step, int(n[step])) for label, n in counts.items() for step in np.flatnonzero(n).tolist()]
+        columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["label", "step", "n"])
+
+    if centres:
+        links = distinct.select("label", "v").mapInArrow(audit, "label string, step long, n long").groupBy("label", "step").agg(F.sum("n").alias("n"))
+        for label, found in links.toPandas().sort_values("step").groupby("label"):
+            enough = found["n"].cumsum() >= LEAST_RECALL * found["n"].sum()
+            reach[label] = max(reach[label], found["step"][enough].iloc[0] / STEPS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shard, home, source = [], [], []
+            shard, rank, searched, source = [], [], [], []
             for i, (label, v) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
                 near = centres[label] @ np.frombuffer(v, "<f8") if label in centres else np.zeros(1)
-                first = np.argsort(-near, kind="stable")[:OVERLAP]
-                shard += first.tolist()
-                home += [True] + [False] * (len(first) - 1)
+                order = np.argsort(-near, kind="stable")
+                wide = int(np.count_nonzero(near >= near.max() - reach.get(label, 0)))
+                first = order[: max(wide, OVERLAP)].tolist()
+                shard += first
+                rank += range(len(first))
+                searched += [first[:wide]] * len(first)
                 source += [i] * len(first)
             at = pa.array(source, pa.int64())
-            columns = [c.take(at) for c in batch.columns] + [pa.array(shard, pa.int64()), pa.array(home, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "v", "node", "copies", "shard", "home"])
+            columns = [c.take(at) for c in batch.columns] + [pa.array(shard, pa.int64()), pa.array(rank, pa.int64()), pa.array(searched, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "v", "node", "copies", "shard", "rank", "searched"])
 
     dealt = tables.store(
-        distinct.select("label", "v", "node", "copies").mapInArrow(deal, "label string, v binary, node long, copies long, shard long, home boolean")
+        distinct.select("label", "v", "node", "copies").mapInArrow(
+            deal, "label string, v binary, node long, copies long, shard long, rank long, searched array<long>"
+        )
     )
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         nodes, graph = part["node"].to_numpy(), build_graph(_unit(part["v"]))
         return pd.DataFrame({"node": nodes, "near": [nodes[row[row >= 0]] for row in graph]})
 
-    lists = dealt.groupBy("label", "shard").applyInPandas(build, "node long, near array<long>")
+    lists = dealt.where(F.col("rank") < OVERLAP).groupBy("label", "shard").applyInPandas(build, "node long, near array<long>")
     united = tables.store(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))  # OVERLAP lists a node
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("node", ignore_index=True)
-        x, nodes, copies = _unit(part["v"]), part["node"].to_numpy(), part["copies"].to_numpy()
+        part = part.assign(guest=part["rank"] >= OVERLAP).sort_values(["guest", "node"], ignore_index=True)
+        x, nodes, copies, rank = _unit(part["v"]), part["node"].to_numpy(), part["copies"].to_numpy(), part["rank"].to_numpy()
+        stored = int(np.count_nonzero(rank < OVERLAP))  # the others are only searched for
+        if not stored:
+            return pd.DataFrame({"node": nodes, "first": nodes, "links": np.zeros(len(nodes), np.int64)})
         lists = [np.asarray(near, np.int64) for near in part["near"]]
         flat = np.concatenate(lists)
-        place = np.searchsorted(nodes, flat).clip(max=len(nodes) - 1)
+        place = np.searchsorted(nodes[:stored], flat).clip(max=stored - 1)
         owner = np.repeat(np.arange(len(nodes)), [len(near) for near in lists])
         here = nodes[place] == flat
-        graph = np.full((len(nodes), max(map(len, lists), default=0) or 1), -1, np.int64)
+        edges = np.full((len(nodes), max(map(len, lists), default=0) or 1), -1, np.int64)
         owner, place = owner[here], place[here]
-        graph[owner, np.arange(len(owner)) - np.searchsorted(owner, owner)] = place
-        graph = with_reverse_edges(graph)
-        home = np.flatnonzero(part["home"].to_numpy())
-        audited = home[:: max(1, len(home) // AUDITED)]
-        true, got = len(_scan(x, audited, least)[0]), len(search_graph(x, graph, audited, least)[0])
-        find = search_graph if got >= LEAST_RECALL * true else lambda x, _, q, least: _scan(x, q, least)
+        edges[owner, np.arange(len(owner)) - np.searchsorted(owner, owner)] = place
+        both_ways = with_reverse_edges(edges[:stored])
+        graph = np.full((len(nodes), max(edges.shape[1], both_ways.shape[1])), -1, np.int64)
+        graph[:stored, : both_ways.shape[1]], graph[stored:, : edges.shape[1]] = both_ways, edges[stored:]
+
+        def walk(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            i, j = search_graph(x, graph, queries, least)
+            return i[j < stored], j[j < stored]
+
+        def scan(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return _scan(x, stored, queries, least)
+
+        wide = part["searched"].map(len).to_numpy()
+        asking = np.flatnonzero(rank < wide)
+        audited = asking[:: max(1, len(asking) // AUDITED)]
+        find = walk if len(walk(audited)[0]) >= LEAST_RECALL * len(scan(audited)[0]) else scan
+        home = np.array([shards[0] for shards in part["searched"]])
         links, label = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for low in range(0, len(home), 256):
-            i, j = find(x, graph, home[low : low + 256], least)
-            links += np.bincount(i, copies[j], len(nodes)).astype(np.int64)
+        for low in range(0, len(asking), 256):
+            block = asking[low : low + 256]
+            i, j = find(block)
             label = merge_links(label, i, j)
-        return pd.DataFrame({"node": nodes, "first": nodes[label], "links": links, "home": part["home"]})
+            # A partner held in two shards that are both searched counts in its home.
+            visited = np.zeros((len(block), max(int(home.max()), *(max(part["searched"][q]) for q in block)) + 1), bool)
+            visited[np.repeat(np.arange(len(block)), wide[block]), np.concatenate(part["searched"][block].tolist())] = True
+            once = (rank[j] == 0) | ~visited[np.searchsorted(block, i), home[j]]
+            links += np.bincount(i[once], copies[j[once]], len(nodes)).astype(np.int64)
+        return pd.DataFrame({"node": nodes, "first": nodes[label], "links": links})
 
-    found = tables.store(
-        dealt.join(united, "node").groupBy("label", "shard").applyInPandas(search, "node long, first long, links long, home boolean")
-    )
+    found = tables.store(dealt.join(united, "node").groupBy("label", "shard").applyInPandas(search, "node long, first long, links long"))
     roots = connected_components(found.select("node", "first"), tables)
-    grouped = found.where("home").join(roots, "node", "left").select("node", "links", F.coalesce("root", "node").alias("root"))
+    grouped = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left").select("node", "links", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("node").alias("component_id"))
     nodes = distinct.join(grouped.join(smallest, "root"), "node")
     nodes = tables.store(nodes.select("label", "v", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id"))

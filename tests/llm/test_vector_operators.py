@@ -51,6 +51,18 @@ def test_links_of_near_duplicates(spark, monkeypatch, shard):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(9001, 9006))
 
 
+def test_links_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_SIZE", 50)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(2000, 64))
+    x = np.concatenate((x, x + 0.37 * rng.normal(size=x.shape))).astype(np.float32)
+    got = {r.vec_id: r.n_links for r in vector_graph.near_duplicate_vectors(frame(spark, x, np.ones(len(x)))).collect()}
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    found = np.array([got[i] for i in range(len(x))])
+    assert near.sum() > 1000 and (found <= near).all() and found.sum() >= 0.9 * near.sum()
+
+
 def test_empty_vector_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert nearest.top_k(none, none).isEmpty() and vector_graph.near_duplicate_vectors(none).isEmpty()

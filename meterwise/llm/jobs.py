@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import licences, lines, mixing, nearest, packing, passages, quality, simhash, toxicity, vector_graph
+from meterwise.llm import (
+    byte_pairs,
+    hard_negatives,
+    licences,
+    lines,
+    mixing,
+    nearest,
+    packing,
+    passages,
+    quality,
+    ranked_search,
+    simhash,
+    toxicity,
+    vector_graph,
+)
 
 #: The largest source is crawled text; all others count as curated.
 CRAWLED_SOURCES = ["src0"]
@@ -23,6 +37,7 @@ MIX_WEIGHTS = {
     ("curated", "en"): 3.0,
 }
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -102,3 +117,25 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when passages that earlier documents hold are removed, with a digest of the rest."""
     return passages.drop_repeated_passages(read(spark, folder, "documents"), min_bytes=50).drop("kept")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    ranks = f"{os.environ['TOKENIZER_DIR']}/{RANKS_FILE}"
+    coded = byte_pairs.decode_documents(byte_pairs.encode_documents(read(spark, folder, "documents"), ranks), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best, to inspect for leaked test questions."""
+    return ranked_search.rank_documents(read(spark, folder, "benchmark"), read(spark, folder, "documents"), k=20)
+
+
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh vector's label is moved on by one, as a wrong label would."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)

@@ -36,18 +36,32 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite)
 
 
-def scaled(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, v)``: every component as ``floor(256 x)``, packed as 64-bit integers."""
+def scaled(vectors: DataFrame, *kept: str) -> DataFrame:
+    """``(vec_id, *kept, v)``: every component as ``floor(256 x)``, packed as 64-bit integers."""
+    rows = usable(vectors).select(F.col("vec_id").cast("long"), *kept, "embedding")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.floor(256 * np.array(x.as_py(), np.float64)).astype("<i8").tobytes() for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["vec_id", "v"])
+            packed = [np.floor(256 * np.array(x.as_py(), np.float64)).astype("<i8").tobytes() for x in batch.columns[-1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], ["vec_id", *kept, "v"])
 
-    return usable(vectors).select(F.col("vec_id").cast("long"), "embedding").mapInArrow(run, "vec_id long, v binary")
+    return rows.mapInArrow(run, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1]) + ", v binary")
 
 
-def _matrix(rows: list[bytes], width: int) -> np.ndarray:
+def one_row_per_id(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with one row of those that share a ``vec_id``, the first by content, and none without an id.
+
+    Only ids are shuffled, unless some do repeat.
+    """
+    named = vectors.where("vec_id is not null")
+    repeated = named.groupBy("vec_id").count().where("count > 1").select("vec_id")
+    if repeated.isEmpty():
+        return named
+    first = named.join(repeated, "vec_id").groupBy("vec_id").agg(F.min(F.struct(*vectors.columns)).alias("row")).select("row.*")
+    return named.join(repeated, "vec_id", "left_anti").unionByName(first)
+
+
+def as_matrix(rows: list[bytes], width: int) -> np.ndarray:
     """Vectors as rows of one matrix; shorter ones are filled up with zeros."""
     out = np.zeros((len(rows), width), np.int64)
     for i, row in enumerate(rows):
@@ -55,7 +69,7 @@ def _matrix(rows: list[bytes], width: int) -> np.ndarray:
     return out
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact integer inner products: in doubles while they hold every sum exactly."""
     largest = np.abs(a).max(initial=0) * float(np.abs(b).max(initial=0)) * a.shape[1]
     return (a.astype(float) @ b.T.astype(float)).astype(np.int64) if largest < 2**53 else a @ b.T
@@ -78,11 +92,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     width = (size.width or 0) // 8
     cells = max(1, min(MAX_CELLS, size.n // CELL_SIZE))
     chosen = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(cells).collect()
-    pivots = _matrix([bytes(r.v) for r in chosen], width).astype(np.float64)
+    pivots = as_matrix([bytes(r.v) for r in chosen], width).astype(np.float64)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column(1).to_pylist(), width).astype(np.float64)
+            x = as_matrix(batch.column(1).to_pylist(), width).astype(np.float64)
             square = (x**2).sum(axis=1)[:, None] - 2 * x @ pivots.T + (pivots**2).sum(axis=1)
             cell = square.argmin(axis=1)
             distance = np.sqrt(((x - pivots[cell]) ** 2).sum(axis=1))
@@ -105,7 +119,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell, block, source = [], [], []
-            for i, q in enumerate(_matrix(batch.column(1).to_pylist(), width).astype(np.float64)):
+            for i, q in enumerate(as_matrix(batch.column(1).to_pylist(), width).astype(np.float64)):
                 length, at_pivot = np.sqrt(q @ q), pivots @ q
                 slack = 1e-9 * (1 + length * (np.abs(pivots).max(initial=0) * width + radius.max(initial=0)))
                 sure = np.sort(at_pivot[near_cell] - length * near)[::-1]  # one of them may be the query itself
@@ -121,9 +135,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     def solve(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         there = there.sort_values("vec_id")
         ids, own = there["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-        x, q, found = _matrix(list(there["v"]), width), _matrix(list(asked["v"]), width), []
+        x, q, found = as_matrix(list(there["v"]), width), as_matrix(list(asked["v"]), width), []
         for low in range(0, len(q) if len(x) else 0, 256):
-            score = _products(q[low : low + 256], x)
+            score = products(q[low : low + 256], x)
             for query, row in zip(own[low : low + 256], score):
                 least = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else row.min()
                 at = np.flatnonzero(row >= least)  # ties included, in the order of vec_id

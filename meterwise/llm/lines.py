@@ -1,20 +1,22 @@
 """Removing repeated runs of lines, such as boilerplate and quoted passages.
 
 A document is a sequence of line ids (hashes of its lines that are not blank),
-and each place in it starts a suffix. Prefix doubling names the first 2k line
-ids of a suffix by the names of its two halves. Suffixes with one name share
-that common prefix: they are one interval of the suffix array, whose members
-would stand side by side. The first suffix of an interval is the copy to keep;
-the others start later copies, and where they follow each other they make up
-one maximal repeated run. Longer common prefixes only subdivide an interval,
-so doubling ends at the shortest run that counts. A long line is a run by itself.
+and each place in it starts a suffix. Suffixes that share their first ``n``
+line ids are one interval of the suffix array, named by a hash. Prefix doubling
+names the intervals of ``2n`` lines by pairs of names: a suffix's own, and that
+of the suffix ``n`` lines on. Only suffixes that still share a prefix with
+another one go on to the next round, so work shrinks as prefixes grow, and it
+ends with the longest repeated run.
+
+The earliest suffix of an interval is the copy to keep; the others start later
+copies. Neighbouring places whose longest shared prefixes lead to neighbouring
+places of one earlier document make up one maximal run. Documents that repeat
+an earlier one as a whole are told first and need no suffixes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.stages import StageTables
@@ -25,59 +27,61 @@ MIN_LINES = 2
 LONG_LINE = 50
 
 
-def _row_key() -> Column:
-    """Tells rows apart; rows that repeat both id and text share it, and share their fate."""
-    return F.xxhash64("doc_id", "text")
+def _place() -> Column:
+    return F.struct("doc_id", "key", "at")
+
+
+def _solid_lines(text: str) -> Column:
+    """Lines that are not blank, each with its number in the text, from 0."""
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
+    return F.filter(numbered, lambda x: F.trim(x["line"]) != "")
+
+
+def _is_long(line: Column) -> Column:
+    return F.length(line) >= LONG_LINE
 
 
-def _doubled(values: Column, half: int, join: Callable[[Column, Column], Column]) -> Column:
-    """Values of all prefixes of length ``2 * half``, joined from the values of those of length ``half``."""
-    later = F.slice(values, half + 1, F.greatest(F.size(values) - half, F.lit(0)))
-    first = F.slice(values, 1, F.greatest(F.size(values) - half, F.lit(0)))
-    return F.zip_with(first, later, join)
+def _shared(named: DataFrame, tables: StageTables) -> DataFrame:
+    """Suffixes whose interval holds others too, with its earliest place as ``first``."""
+    intervals = named.groupBy("name").agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"))
+    return tables.store(named.join(intervals.where("first <> last").select("name", "first"), "name"))
 
 
-def suffix_names(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``(row_key, doc_id, start, name, lines)``: the first ``min_lines`` lines of every suffix, and every long line.
+def repeated_runs(rows: DataFrame, tables: StageTables, min_lines: int = MIN_LINES) -> DataFrame:
+    """``(key, start, end, first)``: maximal runs of lines that also stand earlier.
 
-    ``lines`` holds their line numbers, from 0, blank lines counted, and
-    ``start`` the first of them. Runs of long lines only are left out, as each
-    of their lines is there by itself.
+    ``rows`` has ``key``, ``doc_id`` and ``text``. Lines are numbered from 0
+    without blank ones; ``end`` is behind the run, and ``first`` is the earlier
+    place: ``(doc_id, key, at)``.
     """
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
-    solid = F.filter(numbered, lambda x: F.trim(x["line"]) != "")
-    rows = docs.select(
-        _row_key().alias("row_key"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.transform(
-            solid,
-            lambda x: F.struct(
-                F.xxhash64(x["line"]).alias("name"), F.array(x["i"]).alias("lines"), (F.length(x["line"]) < LONG_LINE).alias("short")
-            ),
-        ).alias("solid"),
-    )
-    names, numbers, short, length = F.col("solid.name"), F.col("solid.lines"), F.col("solid.short"), 1
-    while length < min_lines:
-        names = _doubled(names, length, lambda a, b: F.xxhash64(a, b))
-        numbers = _doubled(numbers, length, lambda a, b: F.concat(a, b))
-        short = _doubled(short, length, lambda a, b: a | b)
+    lines = rows.select("key", "doc_id", F.posexplode(F.transform(_solid_lines("text"), lambda x: x["line"])).alias("at", "line"))
+    single = tables.store(lines.select("key", "doc_id", "at", F.xxhash64("line").alias("name"), _is_long(F.col("line")).alias("long")))
+    shared = _shared(single, tables)
+    later, length = ~_place().eqNullSafe(F.col("first")), 1
+    found = shared.where(later & F.col("long")).select("key", "at", F.lit(length).alias("length"), "first")
+    while not shared.isEmpty():
+        ahead = Window.partitionBy("key").orderBy("at").rangeBetween(length, length)
+        pairs = shared.select("key", "doc_id", "at", "name", F.first("name").over(ahead).alias("next")).where("next is not null")
+        shared = _shared(pairs.select("key", "doc_id", "at", F.xxhash64("name", "next").alias("name")), tables)
         length *= 2
-    runs = F.filter(F.arrays_zip(names.alias("name"), numbers.alias("lines"), short.alias("short")), lambda x: x["short"])
-    long = F.filter("solid", lambda x: ~x["short"])
-    return rows.select("row_key", "doc_id", F.explode(F.concat(runs, long)).alias("run")).select(
-        "row_key", "doc_id", F.col("run.lines")[0].alias("start"), F.col("run.name").alias("name"), F.col("run.lines").alias("lines")
+        if length >= min_lines:
+            found = found.unionByName(shared.where(later).select("key", "at", F.lit(length).alias("length"), "first"))
+
+    by_place = Window.partitionBy("key").orderBy("at")
+    longest = found.repartition("key").groupBy("key", "at").agg(F.max_by(F.struct("length", "first"), "length").alias("m")).select("key", "at", "m.*")
+    before = F.lag(F.struct("at", "length", "first")).over(by_place)
+    goes_on = (
+        (before["at"] == F.col("at") - 1)
+        & (before["length"] == F.col("length"))
+        & (before["first"]["key"] == F.col("first.key"))
+        & (before["first"]["at"] == F.col("first.at") - 1)
     )
-
-
-def repeated_lines(docs: DataFrame, tables: StageTables, min_lines: int = MIN_LINES) -> DataFrame:
-    """``(row_key, removed)``: the line numbers of every later copy, for rows that have any."""
-    suffixes = tables.store(suffix_names(docs, min_lines))
-    place = F.struct("doc_id", "row_key", "start")
-    intervals = tables.store(
-        suffixes.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("name", "first")
+    run = F.sum(F.when(goes_on, 0).otherwise(1)).over(by_place)
+    runs = longest.withColumn("run", run).groupBy("key", "run").agg(
+        F.min("at").alias("start"), F.max(F.col("at") + F.col("length")).alias("end"), F.min_by("first", "at").alias("first")
     )
-    later = suffixes.join(intervals, "name").where(~place.eqNullSafe(F.col("first")))
-    return later.select("row_key", F.explode("lines").alias("line")).groupBy("row_key").agg(F.collect_set("line").alias("removed"))
+    covered = F.max("end").over(Window.partitionBy("key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    return runs.withColumn("covered", covered).where("covered is null or end > covered").select("key", "start", "end", "first")
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, counts: bool = True) -> DataFrame:
@@ -96,20 +100,34 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, counts: boo
     there is one, follows the new text.
     """
     tables = StageTables(docs.sparkSession, "lines")
-    removed = tables.store(repeated_lines(docs, tables, min_lines))
-    held = docs.select(_row_key().alias("_key"), F.struct(*docs.columns).dropFields("text").alias("_row"), F.split("text", "\n").alias("_lines"))
-    joined = held.join(removed.select(F.col("row_key").alias("_key"), F.col("removed").alias("_removed")), "_key", "left")
-    all_lines = F.sequence(F.lit(0), F.size("_lines") - 1)
-    kept = F.transform(F.array_except(all_lines, "_removed"), lambda i: F.get("_lines", i))
+    # Rows are told apart by id and text. A key by text alone would bring all copies of one text to one task.
+    rows = tables.deal(
+        docs.select(
+            F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).dropFields("text").alias("row"), "text"
+        ),
+        "key",
+    )
+    texts = rows.where("text is not null").select("key", "text_key", F.col("row.doc_id").cast("long").alias("doc_id"))
+    firsts = texts.groupBy("text_key").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    firsts = tables.store(firsts.select("first.key").distinct())
+    single = rows.join(firsts, "key").select("key", F.col("row.doc_id").cast("long").alias("doc_id"), "text")
+    runs = repeated_runs(single, tables, min_lines).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    known = firsts.join(runs, "key", "left").select("key", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs"))
+    joined = rows.join(tables.store(known), "key", "left").withColumns({"lines": F.split("text", "\n"), "solid": _solid_lines("text")})
+
+    in_runs = F.flatten(F.transform("runs", lambda r: F.transform(F.slice("solid", r["start"] + 1, r["end"] - r["start"]), lambda x: x["i"])))
+    whole = F.transform(F.filter("solid", lambda x: _is_long(x["line"]) | (F.size("solid") >= min_lines)), lambda x: x["i"])
+    removed = F.array_distinct(F.when(F.col("runs").isNull(), whole).otherwise(in_runs))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"), lambda i: F.get("lines", i))
     rest = F.when(F.exists(kept, lambda line: F.trim(line) != ""), F.array_join(kept, "\n")).otherwise("")
-    text = F.when(F.col("_removed").isNull(), F.array_join("_lines", "\n")).otherwise(rest)
-    changed = joined.select("_row", "_lines", "_removed", text.alias("_text"))
+    changed = joined.withColumn("removed", removed).select(
+        "row", F.when(F.size("removed") > 0, rest).otherwise(F.col("text")).alias("text"), F.size("lines").alias("n_lines"), F.size("removed").alias("n_removed")
+    )
     columns = [
-        F.col("_text").alias(c) if c == "text" else F.length("_text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col("_row")[c].alias(c)
+        F.col("text").alias(c) if c == "text" else F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col("row")[c].alias(c)
         for c in docs.columns
         if not (counts and c.lower() in ("n_lines", "n_removed"))
     ]
     if counts:
-        sizes = {"n_lines": "_lines", "n_removed": "_removed"}
-        columns += [F.greatest(F.coalesce(F.size(F.col(c)), F.lit(0)), F.lit(0)).alias(name) for name, c in sizes.items()]
+        columns += [F.greatest(F.coalesce(c, F.lit(0)), F.lit(0)).alias(c) for c in ("n_lines", "n_removed")]
     return changed.select(*columns)

@@ -42,13 +42,20 @@ def _share_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
     )
 
 
-def leaf_budgets(leaves: DataFrame, levels: int, weights: dict[tuple[str, ...], float], budget: Column) -> DataFrame:
+def _add_repeats(nodes: DataFrame, parents: list[str]) -> DataFrame:
+    """``budget`` for each node: all that it holds, and what its parent's ``total`` has beyond that, shared out for repeats."""
+    held = F.sum("available").over(Window.partitionBy(*parents))
+    room = nodes.withColumns({"total": F.col("total") - held, "capacity": F.col("capacity") - F.col("available")})
+    return _share_out(room, parents).withColumn("budget", F.col("budget") + F.col("available"))
+
+
+def leaf_budgets(leaves: DataFrame, levels: int, weights: dict[tuple[str, ...], float], budget: Column | None) -> DataFrame:
     """``(l0 .. ln, available, budget)`` from leaves ``(l0 .. ln, available, capacity)``.
 
     ``weights`` maps a path from the top, such as ``("web", "en")``, to the
     node's weight among its siblings; unnamed nodes weigh 1. ``budget`` is an
-    aggregate of the top nodes, which also have a ``target``: the share of all
-    available tokens that their weight asks for.
+    aggregate of the top nodes. With None nothing is cut: the top node that
+    holds most for its weight stays as it is, and the others repeat to match it.
     """
     table = F.create_map(*[x for path, w in weights.items() for x in (F.lit("\x1f".join(path)), F.lit(float(w)))]) if weights else None
     upper: DataFrame | None = None
@@ -58,20 +65,26 @@ def leaf_budgets(leaves: DataFrame, levels: int, weights: dict[tuple[str, ...],
         nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity"), F.sum("available").alias("available"))
         nodes = nodes.withColumn("node", node).withColumn("weight", F.coalesce(table[F.col("node")], F.lit(1.0)) if weights else F.lit(1.0))
         nodes = nodes.where("weight > 0")
-        if upper is None:
-            nodes = nodes.withColumn("top", F.lit(0))
-            everyone = Window.partitionBy("top")
-            target = F.sum("available").over(everyone) * F.col("weight") / F.sum("weight").over(everyone)
-            total = nodes.withColumn("target", target).agg(budget.alias("total"))
-            nodes = nodes.join(F.broadcast(total))  # one row
-        else:
+        if upper is not None:
             nodes = nodes.join(upper, path[:-1])
-        shared = _share_out(nodes, path[:-1] or ["top"])
+            shared = (_add_repeats if budget is None else _share_out)(nodes, path[:-1])
+        elif budget is None:
+            matched = F.max(F.col("available") / F.col("weight")).over(Window.partitionBy(F.lit(0))) * F.col("weight")
+            shared = nodes.withColumn("budget", F.greatest("available", F.least("capacity", matched)))
+        else:
+            nodes = nodes.withColumn("top", F.lit(0)).join(F.broadcast(nodes.agg(budget.alias("total"))))  # one row
+            shared = _share_out(nodes, ["top"])
         upper = shared.select(*path, F.col("budget").alias("total"))
         result = shared.select(*path, "available", "budget")
     return result
 
 
+def token_shares(docs: DataFrame, level: Column) -> DataFrame:
+    """``(node, tokens, share)``: how the estimated tokens of ``docs`` spread over the values of ``level``."""
+    tokens = docs.groupBy(level.alias("node")).agg(F.sum(estimated_tokens()).alias("tokens"))
+    return tokens.withColumn("share", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0))))
+
+
 def mix_sources(
     docs: DataFrame,
     levels: list[Column],
@@ -86,9 +99,9 @@ def mix_sources(
     It takes the place of a column of that name in ``docs``; None leaves it out.
 
     The budget is ``budget_share`` times the estimated tokens of all documents.
-    With None it is what the weights leave of them: a top node that holds more
-    than its weight's share of all tokens is cut to that share, and the others
-    stay whole, so documents that are on target are all kept.
+    With None every document is kept: no text is cut to make room for repeats
+    of another. The top nodes that hold too little for their weights repeat
+    until they match the others, as far as ``max_epochs`` lets them.
     No document is used more than ``max_epochs`` times. A leaf's part epoch
     ends before the document that would exceed its budget. Null levels count as
     an empty name. Documents without text cost nothing: they come with every
@@ -102,7 +115,7 @@ def mix_sources(
     turns = tables.store(docs.select(*paths, "doc_id", estimated_tokens().alias("tokens")))
     leaves = turns.groupBy(*names).agg(F.sum("tokens").cast("double").alias("available"))
     leaves = tables.store(leaves.withColumn("capacity", F.col("available") * max_epochs))
-    budget = F.sum(F.least("available", "target")) if budget_share is None else F.sum("available") * budget_share
+    budget = None if budget_share is None else F.sum("available") * budget_share
     plan = leaf_budgets(leaves, len(levels), weights, budget)
     whole = F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available") + 1e-9)).otherwise(1).cast("int")
     plan = plan.withColumn("epochs", F.least(whole, F.lit(max_epochs)))

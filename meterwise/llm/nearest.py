@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.stages import StageTables
@@ -26,19 +26,19 @@ CELL_SIZE = 1024
 BLOCK_SIZE = 4096
 #: Every task gets the pivots: at most this many vectors.
 MAX_CELLS = 2048
-#: Queries that meet a block of data at a time.
+#: Queries that meet a block of data at a time; a block is copied once for each so many queries that reach it.
 QUERY_BLOCK = 32_768
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """Rows with a vector whose components are all finite numbers."""
+def is_usable() -> Column:
+    """Whether a row has a vector whose components are all finite numbers."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite)
+    return F.coalesce((F.size("embedding") > 0) & finite, F.lit(False))
 
 
 def scaled(vectors: DataFrame, *kept: str) -> DataFrame:
     """``(vec_id, *kept, v)``: every component as ``floor(256 x)``, packed as 64-bit integers."""
-    rows = usable(vectors).select(F.col("vec_id").cast("long"), *kept, "embedding")
+    rows = vectors.where(is_usable()).select(F.col("vec_id").cast("long"), *kept, "embedding")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +79,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best vectors for each query.
 
     Both tables have ``vec_id`` and ``embedding``; a query's own ``vec_id`` is
-    no candidate for it. The score is the inner product of the components taken
+    no candidate for it. Rows that share a ``vec_id`` count once in each table,
+    by the first of their vectors, and rows without one take no part. The score is the inner product of the components taken
     as ``floor(256 x)``; ties go to the smaller ``vec_id``. Vectors that are
     null, empty, or hold null or non-finite components take no part; missing
     components of shorter vectors count as zero. With fewer than ``k``
@@ -87,7 +88,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     """
     spark = queries.sparkSession
     tables = StageTables(spark, "top-k")
-    data = tables.store(scaled(vectors))
+    data = one_row_per_id(tables.store(scaled(vectors)))
     size = data.agg(F.count("*").alias("n"), F.max(F.length("v")).alias("width")).first()
     width = (size.width or 0) // 8
     cells = max(1, min(MAX_CELLS, size.n // CELL_SIZE))
@@ -147,18 +148,19 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
         columns = zip(*found) if found else ([np.empty(0, np.int64)],) * 3
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, columns))))
 
-    asked = tables.store(scaled(queries))
-    query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    per_cell = spark.createDataFrame([(int(c), int(b)) for c, b in blocks.items()], "cell long, blocks long")
+    asked = one_row_per_id(tables.store(scaled(queries)))
+    sent = tables.store(asked.mapInArrow(route, "cell long, block long, vec_id long, v binary"))
+    reached = dict(sent.where("block = 0").groupBy("cell").count().collect())
+    per_cell = spark.createDataFrame(
+        [(int(c), int(b), -(-reached[c] // QUERY_BLOCK)) for c, b in blocks.items() if c in reached], "cell long, blocks long, parts long"
+    )
     hashed = F.xxhash64("vec_id")
     there = (
-        placed.join(F.broadcast(per_cell), "cell")  # at most MAX_CELLS rows
+        placed.join(F.broadcast(per_cell), "cell")  # at most MAX_CELLS rows; cells that no query reaches stay out
         .withColumn("block", F.pmod(hashed, F.col("blocks")))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    )
-    sent = asked.mapInArrow(route, "cell long, block long, vec_id long, v binary").withColumn(
-        "part", F.pmod(hashed, F.lit(query_blocks)).cast("int")
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     )
+    sent = sent.join(F.broadcast(per_cell), "cell").withColumn("part", F.pmod(hashed, F.col("parts")))
     keys = ["cell", "block", "part"]
     best = (
         sent.groupBy(*keys)

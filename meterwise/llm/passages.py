@@ -4,6 +4,9 @@ Every window of ``min_bytes`` bytes is keyed by its minimizer: the 8-byte
 string in it with the smallest hash. Equal windows have equal keys wherever
 they stand, so neighbouring windows with one key travel together, as one
 short string, to the shard of that key, and no repeat is split between shards.
+Keys are counted first. Strings around a very common passage differ by document
+but share one key; such heavy keys are dealt window by window instead, each by
+all of its bytes, and equal windows still meet.
 
 A shard sorts the suffixes that share at least ``min_bytes`` bytes with another
 one and scans their common prefixes with a stack. That walks the tree of
@@ -40,6 +43,9 @@ MAX_WINDOWS = 128
 #: Suffixes put in order at a time, and spans held before those that touch are merged.
 SORTED_AT_ONCE = 50_000
 SPANS_HELD = 250_000
+#: Bytes of strings that make a key heavy, and the least that a task reports of a key.
+HEAVY_BYTES = 4_000_000
+REPORTED_BYTES = 4_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,6 +95,30 @@ def keyed_strings(data: np.ndarray, ends: np.ndarray, min_bytes: int) -> tuple[n
     return start, np.minimum(after[which] - start, MAX_WINDOWS) + min_bytes - 1, smallest[start]
 
 
+def window_marks(data: np.ndarray, min_bytes: int) -> np.ndarray:
+    """A hash of the ``min_bytes`` bytes from each position on."""
+    windows = max(len(data) - min_bytes + 1, 0)
+    words, mark = _words(data), np.zeros(windows, "<u8")
+    for at in [*range(0, min_bytes - 7, 8), min_bytes - 8]:
+        mark *= _MIX
+        mark += words[at : at + windows]
+    return _mixed(mark)
+
+
+def split_heavy(
+    data: np.ndarray, strings: tuple[np.ndarray, np.ndarray, np.ndarray], heavy: np.ndarray, min_bytes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``strings`` (start, length, key) with those of ``heavy`` keys cut into single windows, keyed by all their bytes."""
+    start, length, key = strings
+    hot = np.isin(key, heavy)
+    if not hot.any():
+        return strings
+    windows = length[hot] - min_bytes + 1
+    single = np.repeat(start[hot] - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
+    cut = single, np.full(len(single), min_bytes), window_marks(data, min_bytes)[single]
+    return tuple(np.concatenate((old[~hot], new)) for old, new in zip(strings, cut))
+
+
 def _pack(columns: list[np.ndarray]) -> bytes:
     """Number columns as differences, and raw bytes last: what compresses best."""
     raw = [np.diff(c, prepend=0).astype("<i8") for c in columns[:-1]]
@@ -132,11 +162,7 @@ def maximal_repeats(
     string = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     offset = np.arange(len(data), dtype=np.int32) - starts.astype(np.int32)[string]
     windows = max(len(data) - min_bytes + 1, 0)
-    words, mark = _words(data), np.zeros(windows, "<u8")
-    for at in [*range(0, min_bytes - 7, 8), min_bytes - 8]:
-        mark *= _MIX
-        mark += words[at : at + windows]
-    mark = _mixed(mark)
+    mark = window_marks(data, min_bytes)
     window = np.flatnonzero(offset[:windows] <= lengths.astype(np.int32)[string[:windows]] - min_bytes).astype(np.int32)
     mark = mark[window]
     # Most windows have no equal and need no place in the order: a small table of slots tells them.
@@ -151,7 +177,7 @@ def maximal_repeats(
     shared[1:-1] = mark[1:] == mark[:-1]
     shared = shared[1:] | shared[:-1]
     mark, window = mark[shared], window[shared].astype(np.int64)
-    del words, order, ranked, company
+    del order, ranked, company
     edges = np.flatnonzero(np.append(True, mark[1:] != mark[:-1])) if len(mark) else np.empty(0, np.int64)
     sizes = np.diff(np.append(edges, len(mark)))
     doc = docs[string[window]]
@@ -199,12 +225,50 @@ def _intervals(suffixes: list[bytes], doc: np.ndarray, before: np.ndarray, min_b
         previous = here
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """Texts of the first column, ``CHUNK_BYTES`` or a little more at a time."""
+    parts: list[bytes] = []
+    held = 0
+    for batch in batches:
+        for text in batch.column(0):
+            parts.append(text.as_py())
+            held += len(parts[-1])
+            if held >= CHUNK_BYTES:
+                yield parts
+                parts, held = [], 0
+    yield parts
+
+
 def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) -> DataFrame:
     """``(doc_id, start, length)``: bytes of repeats that also stand in a document with a smaller id."""
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, 3 * size // SHARD_BYTES)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def counted() -> pa.RecordBatch:
+            keys, at = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
+            held.clear()
+            much = n >= REPORTED_BYTES
+            return pa.RecordBatch.from_arrays([pa.array(keys[much].view(np.int64)), pa.array(n[much])], ["key", "n"])
+
+        for parts in _chunks(batches):
+            data = np.frombuffer(b"".join(parts), np.uint8)
+            if len(data) >= min_bytes:
+                _, length, key = keyed_strings(data, np.cumsum([len(p) for p in parts]), min_bytes)
+                held.append((key, length))
+            if sum(len(k) for k, _ in held) >= SPANS_HELD:
+                yield counted()
+        if held:
+            yield counted()
+
+    # Heavy keys are at most one for each HEAVY_BYTES of strings, and few in practice.
+    heavy = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= HEAVY_BYTES)
+    heavy = np.array([r.key for r in heavy.select("key").collect()], np.int64).view(np.uint64)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
 
@@ -245,7 +309,7 @@ def repeated_spans(docs: DataFrame, tables: StageTables, min_bytes: int = 50) ->
             if len(data) < min_bytes:
                 return
             ends = np.cumsum([len(p) for p in parts])
-            start, length, key = keyed_strings(data, ends, min_bytes)
+            start, length, key = split_heavy(data, keyed_strings(data, ends, min_bytes), heavy, min_bytes)
             if not len(start):
                 return
             owner = np.searchsorted(ends, start, side="right")

@@ -193,7 +193,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     apart. Rows that share a ``doc_id`` but not a text are judged by themselves;
     those that repeat a kept document stay with it.
     """
-    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id")
+    named = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("copy_id"), _text_key().alias("copy_key"))
+    rows = StageTables(docs.sparkSession, "simhash").deal(named, "copy_id", "copy_key")
+    found = near_duplicates(rows.select("row.doc_id", "row.text"), shingle_words, max_bits).where("doc_id <> component_id")
     copies = found.select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("copy_id"), _text_key().alias("copy_key"))
     return rows.join(copies, ["copy_id", "copy_key"], "left_anti").select("row.*")

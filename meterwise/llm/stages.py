@@ -7,6 +7,8 @@ then costs only the step that was running.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,16 @@ class StageTables:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def deal(self, df: DataFrame, *keys: str) -> DataFrame:
+        """Like ``store``, with rows dealt to buckets by ``keys``: they move once, and joins on all of these then move only the other side."""
+        path = self.workspace.path(f"step-{self.written}")
+        self.written += 1
+        buckets, name = int(self.spark.conf.get("spark.sql.shuffle.partitions")), f"dealt_{uuid.uuid4().hex}"
+        df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("path", path).saveAsTable(name, format="parquet")
+        dealt = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")  # only the name: the files stay where they are
+        return dealt
+
 
 def merge_links(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """``label`` (each point's smallest known companion) after adding links i-j."""

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.nearest import usable
+from meterwise.llm.nearest import is_usable
 from meterwise.llm.stages import StageTables, connected_components, merge_links
 
 SHARD_SIZE = 4096
@@ -33,6 +33,10 @@ MAX_CENTRES = 4096
 OVERLAP = 2
 CANDIDATES = 48
 DEGREE = 24
+#: The most edges of a vector in a search: its own from ``OVERLAP`` shards, and the reverse of others' as far as there is room.
+WIDTH = 2 * DEGREE
+#: Vectors that a search looks at in one go; it bounds the memory of searches in dense groups.
+VISITED_AT_ONCE = 16_384
 #: A neighbour is pruned if another one is this many times nearer to it than the vector is.
 PRUNE = 1.2
 AUDITED = 64
@@ -78,19 +82,26 @@ def search_graph(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: f
         best[moving[better]] = score[better, step[better]]
         moving = moving[better]
     seen = np.zeros((len(queries), len(x)), bool)
-    who = np.concatenate((np.arange(len(queries)),) * 2)
-    where = np.concatenate((at, queries))
     found = np.zeros_like(seen)
-    while len(who):
-        who, where = np.divmod(np.unique(who * len(x) + where), len(x))
-        new = ~seen[who, where]
-        who, where = who[new], where[new]
-        seen[who, where] = True
-        near = np.concatenate([np.einsum("pd,pd->p", x[queries[who[i : i + 65536]]], x[where[i : i + 65536]]) for i in range(0, len(who), 65536)] or [[]])
-        who, where = who[near >= least], where[near >= least]
+    who = np.concatenate((np.arange(len(queries)),) * 2)
+    todo = [np.unique(who * len(x) + np.concatenate((at, queries)))]  # what to visit, as numbers of cells in ``seen``
+    np.put(seen, todo[0], True)
+    while todo:
+        cells = todo.pop()
+        if len(cells) > VISITED_AT_ONCE:
+            todo.append(cells[VISITED_AT_ONCE:])
+            cells = cells[:VISITED_AT_ONCE]
+        who, where = np.divmod(cells, len(x))
+        near = np.einsum("pd,pd->p", x[queries[who]], x[where]) >= least
+        who, where = who[near], where[near]
         found[who, where] = True
         onward = graph[where]
-        who, where = np.repeat(who, graph.shape[1])[onward.ravel() >= 0], onward[onward >= 0]
+        there = onward >= 0
+        onward = np.unique((who[:, None] * len(x) + onward)[there])
+        onward = onward[~seen.ravel()[onward]]
+        np.put(seen, onward, True)
+        if len(onward):
+            todo.append(onward)
     i, j = np.nonzero(found)
     apart = queries[i] != j
     return queries[i[apart]], j[apart]
@@ -103,14 +114,19 @@ def _scan(x: np.ndarray, stored: int, queries: np.ndarray, least: float) -> tupl
 
 
 def with_reverse_edges(graph: np.ndarray) -> np.ndarray:
-    """The graph with each edge usable both ways, as far as twice the degree has room."""
+    """The graph with edges usable both ways: each vector's own edges, then reverse ones until ``WIDTH`` are taken."""
     source, target = np.repeat(np.arange(len(graph)), graph.shape[1]), graph.ravel()
     source, target = source[target >= 0], target[target >= 0]
-    pairs = np.unique(np.concatenate((source * len(graph) + target, target * len(graph) + source)))
-    source, target = np.divmod(pairs, max(len(graph), 1))
+    reverse = np.repeat((False, True), len(source))
+    source, target = np.concatenate((source, target)), np.concatenate((target, source))
+    order = np.lexsort((reverse, target, source))
+    once = order[np.append(True, (np.diff(source[order]) != 0) | (np.diff(target[order]) != 0))[: len(order)]]
+    once = once[np.lexsort((reverse[once], source[once]))]
+    source, target = source[once], target[once]
     position = np.arange(len(source)) - np.searchsorted(source, source)
-    out = np.full((len(graph), int(position.max(initial=-1)) + 1 or 1), -1, np.int64)
-    out[source, position] = target
+    out = np.full((len(graph), WIDTH), -1, np.int64)
+    fits = position < WIDTH
+    out[source[fits], position[fits]] = target[fits]
     return out
 
 
@@ -153,6 +169,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     marks it. Null, empty and zero vectors, and those with null or non-finite
     components, link with nothing. Equal vectors are searched once and counted
     as often as they occur, so a very common vector costs no more than others.
+    Rows that share a ``vec_id`` are vectors of their own, and those without
+    one link with nothing.
     """
     spark = vectors.sparkSession
     tables = StageTables(spark, "vector-graph")
@@ -166,19 +184,20 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
                 rows.append((x / np.sqrt(x @ x)).tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.binary())], ["vec_id", "label", "v"])
 
-    nonzero = usable(vectors).where(F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0))
-    unit = nonzero.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding").mapInArrow(
+    can_link = is_usable() & F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
+    unit = vectors.where(can_link).select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding").mapInArrow(
         normalise, "vec_id long, label string, v binary"
     )
     unit = tables.store(unit)
-    distinct = tables.store(unit.groupBy("label", "v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    distinct = unit.groupBy("label", "v").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = tables.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     sizes = distinct.groupBy("label").count()
     share = max(SHARD_SIZE, -(-distinct.count() // MAX_CENTRES))
     large = sizes.where(F.col("count") > share).select("label", F.ceil(F.col("count") / share).alias("shards"))  # at most MAX_CENTRES
     wanted = {r.label: r.shards for r in large.collect()}
     dense = min(SAMPLED, max(4, 4 * MAX_CENTRES // max(1, sum(wanted.values()))))  # sampled vectors a shard
-    every = F.pmod(F.xxhash64("node", F.lit(5)), F.lit(max(1, share // dense))) == 0
+    every = F.pmod(F.xxhash64("v", F.lit(5)), F.lit(max(1, share // dense))) == 0
     sample = distinct.join(F.broadcast(large), "label").where(every).select("label", "v").toPandas() if wanted else None
     sampled = {label: _unit(rows) for label, rows in sample.groupby("label")["v"]} if wanted else {}
     centres = {label: x[: max(2, wanted[label])] for label, x in sampled.items()}
@@ -247,12 +266,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
         place = np.searchsorted(nodes[:stored], flat).clip(max=stored - 1)
         owner = np.repeat(np.arange(len(nodes)), [len(near) for near in lists])
         here = nodes[place] == flat
-        edges = np.full((len(nodes), max(map(len, lists), default=0) or 1), -1, np.int64)
+        edges = np.full((len(nodes), WIDTH), -1, np.int64)
         owner, place = owner[here], place[here]
         edges[owner, np.arange(len(owner)) - np.searchsorted(owner, owner)] = place
-        both_ways = with_reverse_edges(edges[:stored])
-        graph = np.full((len(nodes), max(edges.shape[1], both_ways.shape[1])), -1, np.int64)
-        graph[:stored, : both_ways.shape[1]], graph[stored:, : edges.shape[1]] = both_ways, edges[stored:]
+        graph = np.concatenate((with_reverse_edges(edges[:stored]), edges[stored:]))
 
         def walk(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             i, j = search_graph(x, graph, queries, least)
@@ -281,10 +298,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     found = tables.store(dealt.join(united, "node").groupBy("label", "shard").applyInPandas(search, "node long, first long, links long"))
     roots = connected_components(found.select("node", "first"), tables)
     grouped = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left").select("node", "links", F.coalesce("root", "node").alias("root"))
-    smallest = grouped.groupBy("root").agg(F.min("node").alias("component_id"))
-    nodes = distinct.join(grouped.join(smallest, "root"), "node")
+    grouped = tables.store(distinct.join(grouped, "node"))
+    nodes = grouped.join(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
     nodes = tables.store(nodes.select("label", "v", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id"))
     linked = unit.join(nodes, ["label", "v"]).select("vec_id", "n_links", "component_id")
-    rest = vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(unit.select("vec_id"), "vec_id", "left_anti")
+    rest = vectors.where(~F.coalesce(can_link, F.lit(False))).select(F.col("vec_id").cast("long").alias("vec_id"))
     alone = rest.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from meterwise.llm import boosting, licences, lines, mixing, packing, passages, quality, simhash, toxicity
+from meterwise.llm.stages import StageTables
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
 # Odd rows: null and empty texts, a repeated row, a column named like an output, one very long text.
@@ -114,6 +115,21 @@ def test_passages_match_a_scan_of_all_windows(spark):
     assert got == plain_passages([(i, (t or "").encode()) for i, t in enumerate(values)])
 
 
+def test_a_passage_in_every_document_is_spread_over_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(passages, "HEAVY_BYTES", 2000)
+    monkeypatch.setattr(passages, "REPORTED_BYTES", 1)
+    passage = sentences(1, seed=21, words=30)[0]
+    values = [f"{own[:90]} {passage} {own[90:200]}" for own in sentences(120, seed=22)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in passages.drop_repeated_passages(texts(spark, values)).collect()}
+    assert got == plain_passages([(i, t.encode()) for i, t in enumerate(values)])
+    data = np.frombuffer("".join(values).encode(), np.uint8)
+    strings = passages.keyed_strings(data, np.cumsum([len(v) for v in values]), 50)
+    keys, n = np.unique(strings[2], return_counts=True)
+    start, length, key = passages.split_heavy(data, strings, keys[n >= 100], 50)
+    singles = len(set(zip(data[start[length == 50][:, None] + np.arange(50)].view("S50").ravel().tolist(), key[length == 50].tolist())))
+    assert np.isin(keys[n >= 100], key).sum() == 0 and singles >= len(np.unique(key[length == 50]))
+
+
 def test_short_texts_hold_no_passages(spark):
     docs = texts(spark, ["thirty bytes of text, about so."] * 8).coalesce(1)
     assert {(r.n_bytes, r.n_removed, r.kept) for r in passages.drop_repeated_passages(docs).collect()} == {(31, 0, b"thirty bytes of text, about so.")}
@@ -224,15 +240,23 @@ def test_mixture_holds_its_budget(spark):
     assert once.groupBy("doc_id").count().where("count > 1").isEmpty() and once.count() == 3600
 
 
-def test_the_pipeline_mix_cuts_only_what_exceeds_the_weights(spark):
-    def kept(crawled, curated):
-        rows = [(i, "x" * 40, "en", "src0" if i < crawled else "src1", 40, None) for i in range(crawled + curated)]
-        mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows), "")
-        return {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+def test_the_pipeline_mix_repeats_scarce_domains_and_drops_nothing(spark):
+    def mixed(crawled, curated):
+        rows = [(i, "x" * 40, "en" if i % 3 else "de", "src0" if i < crawled else "src1", 40, None) for i in range(crawled + curated)]
+        result = corpus_pipeline.mix_sources(spark, frame(spark, rows), "").groupBy("source", "doc_id").count().collect()
+        assert len(result) == crawled + curated
+        return {s: sum(r["count"] for r in result if r["source"] == s) for s in {r["source"] for r in result}}
+
+    assert mixed(0, 500) == {"src1": 500}
+    assert mixed(300, 700) == {"src0": 300, "src1": 700}
+    assert mixed(20, 900) == {"src0": 80, "src1": 900}  # out of reach: four epochs
+    found = mixed(200, 900)
+    assert found["src1"] == 900 and abs(found["src0"] - 0.3 / 0.7 * 900) <= 2
+
 
-    assert kept(0, 500) == {"src1": 500}
-    assert kept(300, 700) == {"src0": 300, "src1": 700}
-    assert kept(100, 900) == {"src0": 100, "src1": 700}
+def test_token_shares_of_a_mixture(spark):
+    docs = frame(spark, [(1, "x" * 40, "en", "a", 40, None), (2, "x" * 120, "de", "a", 120, None), (3, None, "de", "a", None, None)])
+    assert {r.node: (r.tokens, r.share) for r in mixing.token_shares(docs, F.col("lang")).collect()} == {"en": (10, 0.25), "de": (30, 0.75)}
 
 
 def test_quality_and_toxicity_tell_held_out_documents(spark):
@@ -295,3 +319,16 @@ def test_odd_and_empty_tables(spark, rows):
     else:
         whole = ("simhash", "passages", "lines", "quality", "good", "toxicity", "licences")
         assert {counts[n] for n in whole} == {len(rows)} and counts["packing"] >= len(rows)
+
+
+def test_maximal_line_runs_of_any_length(spark):
+    def runs(values):
+        rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(values)], "key long, doc_id long, text string")
+        return sorted((r.key, r.start, r.end, r["first"].doc_id, r["first"]["at"]) for r in lines.repeated_runs(rows, StageTables(spark, "runs")).collect())
+
+    def numbered(first, last):
+        return "\n".join(f"line {i}" for i in range(first, last))
+
+    values = [numbered(0, 40), f"new\n\n{numbered(3, 26)}\nnew too", numbered(30, 33) + "\nother\n" + numbered(10, 12), "line 5\nline 7", "x\nx\nx\nx"]
+    assert runs(values) == [(1, 1, 24, 0, 3), (2, 0, 3, 0, 30), (2, 4, 6, 0, 10), (4, 1, 3, 4, 0), (4, 2, 4, 4, 0)]
+    assert runs(["a", "b\nc"]) == []

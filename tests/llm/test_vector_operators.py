@@ -73,3 +73,25 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), StageTables(spark, "test")).collect()
     roots = {r.node: r.root for r in found}
     assert len({roots[i] for i in range(201)}) == 1 and len({roots[1000 + i] for i in range(300)}) == 1 and roots[0] != roots[1000]
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(i, [float(i % 7), 1.0, float(i % 3)], 1, None) for i in range(100)]
+    odd = [(50, [0.0, 1.0, 9.0], 1, None), (None, [1.0, 1.0, 1.0], 1, None), (60, None, 1, None)]
+    vectors = spark.createDataFrame(rows + rows[:60] + odd, SCHEMA)
+    best = sorted((r.query_id, r.rank, r.vec_id) for r in nearest.top_k(vectors.where("vec_id % 50 = 0"), vectors).collect())
+    assert [b[:2] for b in best] == [(q, k) for q in (0, 50) for k in range(1, 6)]
+    assert len({(q, v) for q, _, v in best}) == 10 and all(v is not None for *_, v in best)
+    groups = [r.vec_id for r in vector_graph.near_duplicate_vectors(vectors).collect()]
+    assert sorted(groups, key=str) == sorted([r[0] for r in rows + rows[:60] + odd], key=str)
+
+
+def test_searches_in_a_dense_group_keep_to_their_width():
+    rng = np.random.default_rng(2)
+    x = np.ones(32) + 0.05 * rng.normal(size=(1500, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = vector_graph.with_reverse_edges(vector_graph.build_graph(x))
+    assert graph.shape == (1500, vector_graph.WIDTH)
+    queries = np.arange(0, 1500, 10)
+    i, _ = vector_graph.search_graph(x, graph, queries, 0.93)
+    assert len(i) >= 0.98 * (np.count_nonzero(x[queries] @ x.T >= 0.93) - len(queries))

@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut domains that exceed their target weight, first where a language or source is overweight; no document is repeated."""
-    return mixing.mix_sources(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=None, max_epochs=1, epoch=None)
+    """Bring domains towards their target weights by repeating scarce ones up to four times; no document is dropped."""
+    return mixing.mix_sources(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=None, max_epochs=4, epoch=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

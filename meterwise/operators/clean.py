@@ -113,7 +113,12 @@ def valid_trip() -> Column:
 def type_trips(raw: DataFrame) -> DataFrame:
     """Silver names and types: the pickup date, renamed times, distance and ids, and
     the passenger count rounded half away from zero to a whole number."""
-    return raw.select(
+    return raw.select(*silver_columns())
+
+
+def silver_columns() -> list[Column]:
+    """The silver columns as expressions of raw ones."""
+    return [
         F.to_date(PICKUP).alias("pickup_date"),
         F.col(PICKUP).alias("pickup_at"),
         F.col(DROPOFF).alias("dropoff_at"),
@@ -122,12 +127,9 @@ def type_trips(raw: DataFrame) -> DataFrame:
         F.col("pulocationid").cast("long").alias("pu_location_id"),
         F.col("dolocationid").cast("long").alias("do_location_id"),
         F.col("payment_type").cast("long").alias("payment_type"),
-        "fare_amount",
-        "tip_amount",
-        "tolls_amount",
-        "total_amount",
+        *map(F.col, ("fare_amount", "tip_amount", "tolls_amount", "total_amount")),
         trip_duration_minutes().alias("trip_duration_min"),
-    )
+    ]
 
 
 def trip_duration_minutes() -> Column:

@@ -386,3 +386,42 @@ def best_day_dependence(enriched: DataFrame, min_trips: int = MIN_ZONE_HOUR_TRIP
         ratio("_earnings", F.col("_seconds") / 3600).alias("earnings_per_hour"),
         F.when(F.col("active_days") > 1, others).alias("other_days_earnings_per_hour"),
     )
+
+
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
+def expected_earnings(enriched: DataFrame, zones: DataFrame, min_trips: int = MIN_ZONE_HOUR_TRIPS) -> DataFrame:
+    """Earnings per hour to expect in every named zone, weekday and hour, from the narrowest group of trips that is large enough.
+
+    ``basis`` names the group: the zone's trips of that weekday and hour, of
+    that hour, its borough's of that hour, all of that hour, and failing
+    ``min_trips`` in each, all trips. Trips are read once, into one row per zone
+    name, weekday and hour; the wider groups are sums of these rows.
+    """
+    keys = ("pu_borough", "pu_zone", "pickup_weekday", "pickup_hour")
+    wanted = (
+        zones.where("zone is not null")
+        .select(F.col("borough").alias("pu_borough"), F.col("zone").alias("pu_zone"))
+        .distinct()
+        .withColumn("pickup_weekday", F.explode(F.array(*map(F.lit, WEEKDAYS))))
+        .withColumn("pickup_hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))))
+        .withColumns({"trip_count": F.lit(0).cast("long"), "_earnings": F.lit(0.0), "_seconds": F.lit(0).cast("long"), "_wanted": F.lit(True)})
+    )
+    narrow = enriched.groupBy(*keys).agg(*_earnings_partials()).withColumn("_wanted", F.lit(False)).unionByName(wanted)
+    narrow = narrow.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("trip_count", "_earnings", "_seconds")], F.max("_wanted").alias("_wanted"))
+    groups = {
+        "zone_weekday_hour": keys,
+        "zone_hour": ("pu_borough", "pu_zone", "pickup_hour"),
+        "borough_hour": ("pu_borough", "pickup_hour"),
+        "hour": ("pickup_hour",),
+        "all": (),
+    }
+    sums, found = F.struct("trip_count", "_earnings", "_seconds"), []
+    for basis, shared in groups.items():
+        over = Window.partitionBy(*shared) if shared else Window.partitionBy(F.lit(0))
+        group = F.struct(F.lit(basis).alias("basis"), *[F.sum(sums[c]).over(over).alias(c) for c in ("trip_count", "_earnings", "_seconds")])
+        found.append(group if basis == "all" else F.when(group["trip_count"] >= min_trips, group))
+    chosen = narrow.withColumn("_group", F.coalesce(*found)).where("_wanted")
+    rate = ratio("_group._earnings", F.col("_group._seconds") / 3600.0)
+    return chosen.select(*keys, "_group.basis", "_group.trip_count", rate.alias("earnings_per_hour"))

@@ -109,3 +109,68 @@ def next_hour(trips: DataFrame) -> DataFrame:
             F.avg((F.col("n") == 0).cast("double")).alias("idle_hour_share"),
         )
     )
+
+
+def waiting_queues(trips: DataFrame) -> DataFrame:
+    """Hours that vehicles queued in each zone and clock hour, and the most that stood there at once.
+
+    A vehicle queues from its dropoff until its next pickup, if that is later
+    and in the same zone. Waits are cut at full hours, so the sweep over starts
+    and ends of waits runs by itself for every zone and hour of every date.
+    """
+    pickups = trips.select(*SHIFT, F.col("picked_up").alias("next_pickup"), F.col("pulocationid").alias("dolocationid"))
+    waits = trips.where("next_pickup > dropped_off").join(pickups, [*SHIFT, "next_pickup", "dolocationid"], "left_semi")
+    hour = 3_600_000_000
+    first, last = F.floor(F.col("dropped_off") / hour), F.floor((F.col("next_pickup") - 1) / hour)
+    parts = waits.select("dolocationid", "dropped_off", "next_pickup", F.explode(F.sequence(first, last)).alias("hour")).select(
+        F.col("dolocationid").cast("long").alias("location_id"),
+        "hour",
+        F.greatest("dropped_off", F.col("hour") * hour).alias("start"),
+        F.least("next_pickup", (F.col("hour") + 1) * hour).alias("end"),
+    )
+    events = F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("n")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("n"))))
+    moments = parts.select("location_id", "hour", events.alias("e")).groupBy("location_id", "hour", "e.at").agg(F.sum("e.n").alias("n"))
+    moments = moments.withColumn("passed", F.col("n") * (F.col("at") - F.col("hour") * hour))  # ends less starts: the time waited
+    waiting = F.sum("n").over(Window.partitionBy("location_id", "hour").orderBy("at"))
+    longest = F.max(F.struct("waiting", (-F.col("at")).alias("earliest")))
+    clock = F.pmod(F.col("hour"), F.lit(24)).cast("long").alias("hour_of_day")
+    found = moments.withColumn("waiting", waiting).groupBy("location_id", clock).agg((-F.sum("passed") / hour).alias("queue_hours"), longest.alias("m"))
+    seconds = (-F.col("m.earliest") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    at = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+    return found.select("location_id", "hour_of_day", "queue_hours", F.col("m.waiting").cast("long").alias("longest_queue"), at.alias("longest_queue_at"))
+
+
+def matched_refunds(vehicle_trips: DataFrame) -> DataFrame:
+    """Charges and refunds, each once, with ``cancelled``: whether a refund and a charge cancel each other.
+
+    They do if shift, times and zones are the same and the amounts are opposite
+    to the cent; no row cancels two. Rows without an amount, or with 0, are left out.
+    """
+    amount = F.col("total_amount")
+    rows = vehicle_trips.where(amount.isNotNull() & ~F.isnan(amount) & (amount != 0)).distinct()
+    same = [*SHIFT, PICKUP, DROPOFF, "pulocationid", "dolocationid", "cents"]
+    signed = rows.withColumns({"cents": F.round(F.abs(amount) * 100).cast("long"), "is_charge": amount > 0})
+    place = F.row_number().over(Window.partitionBy(*same, "is_charge").orderBy(amount, "fare_amount", "tip_amount", "tolls_amount"))
+    other = F.count_if(F.col("is_charge")).over(Window.partitionBy(*same))
+    refunds = F.count_if(~F.col("is_charge")).over(Window.partitionBy(*same))
+    return signed.withColumn("cancelled", place <= F.when(F.col("is_charge"), refunds).otherwise(other))
+
+
+def shift_settlement(matched: DataFrame) -> DataFrame:
+    """Each shift's charges, what refunds cancelled of them, and refunds that cancel nothing."""
+    charge, cancelled = F.col("is_charge"), F.col("is_charge") & F.col("cancelled")
+
+    def total(which: Column) -> Column:
+        return F.round(F.coalesce(F.sum(F.when(which, F.col("total_amount"))), F.lit(0.0)), 2)
+
+    return (
+        matched.groupBy(*SHIFT)
+        .agg(
+            F.count_if(charge).alias("charges"),
+            total(charge).alias("charged_amount"),
+            F.count_if(cancelled).alias("cancelled"),
+            total(cancelled).alias("cancelled_amount"),
+            F.count_if(~charge & ~F.col("cancelled")).alias("open_refunds"),
+        )
+        .withColumn("net_amount", F.round(F.col("charged_amount") - F.col("cancelled_amount"), 2))
+    )

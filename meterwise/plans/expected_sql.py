@@ -669,3 +669,87 @@ LEFT JOIN advice a ON a.m = o.m
 LEFT JOIN later l ON l.m = a.m AND l.b IS NOT DISTINCT FROM a.b AND l.z = a.z AND l.h = a.h
 WHERE o.m IN (SELECT m FROM months)
 GROUP BY o.m, o.rate"""
+
+WAITING_QUEUES_SQL = f"""WITH {_FLEET_CTE}, waits AS (
+    SELECT dolocationid AS location_id, tpep_dropoff_datetime AS since, next_pickup AS until
+    FROM timed t
+    WHERE next_pickup > tpep_dropoff_datetime
+      AND EXISTS (SELECT 1 FROM trips n
+                  WHERE n.vehicle_id = t.vehicle_id AND n.shift_id = t.shift_id
+                    AND n.tpep_pickup_datetime = t.next_pickup AND n.pulocationid = t.dolocationid)
+), hours AS (
+    SELECT *, unnest(generate_series(date_trunc('hour', since), until - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM waits
+), parts AS (
+    SELECT location_id, h, greatest(since, h) AS since, least(until, h + INTERVAL 1 HOUR) AS until FROM hours
+), queues AS (
+    SELECT a.location_id, a.h, a.since AS moment, count(*) AS n
+    FROM (SELECT DISTINCT location_id, h, since FROM parts) a
+    JOIN parts b ON b.location_id = a.location_id AND b.h = a.h AND b.since <= a.since AND a.since < b.until
+    GROUP BY ALL
+), longest AS (
+    SELECT location_id, hour(h) AS hour_of_day, n, moment,
+           row_number() OVER (PARTITION BY location_id, hour(h) ORDER BY n DESC, moment) AS place
+    FROM queues
+), total AS (
+    SELECT location_id, hour(h) AS hour_of_day, sum(epoch_us(until) - epoch_us(since)) / 3.6e9 AS queue_hours FROM parts GROUP BY ALL
+)
+SELECT location_id, hour_of_day, queue_hours, n, moment FROM total JOIN longest USING (location_id, hour_of_day) WHERE place = 1"""
+
+SHIFT_SETTLEMENT_SQL = """WITH amounts AS (
+    SELECT DISTINCT * FROM vehicle_trips WHERE total_amount IS NOT NULL AND NOT isnan(total_amount) AND total_amount <> 0
+), same AS (
+    SELECT vehicle_id, shift_id, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,
+           round(abs(total_amount) * 100) AS cents,
+           count(*) FILTER (total_amount > 0) AS charges, count(*) FILTER (total_amount < 0) AS refunds
+    FROM amounts GROUP BY ALL
+)
+SELECT vehicle_id, shift_id, sum(charges), round(sum(charges * cents) / 100, 2), sum(least(charges, refunds)),
+       round(sum(least(charges, refunds) * cents) / 100, 2), sum(greatest(refunds - charges, 0)),
+       round(sum((charges - least(charges, refunds)) * cents) / 100, 2)
+FROM same GROUP BY 1, 2"""
+
+EXPECTED_EARNINGS_LOOKUP_SQL = f"""WITH {ENRICHED_CTE}, wanted AS (
+    SELECT * FROM (SELECT DISTINCT borough, zone FROM zone_lookup WHERE zone IS NOT NULL),
+        (SELECT unnest(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']) AS weekday),
+        (SELECT unnest(range(24)) AS hour)
+), groups AS (
+    SELECT pu_borough, pu_zone, pickup_weekday, pickup_hour,
+           GROUPING(pu_borough) AS all_boroughs, GROUPING(pu_zone) AS all_zones,
+           GROUPING(pickup_weekday) AS all_weekdays, GROUPING(pickup_hour) AS all_hours,
+           count(*) AS n, sum(total_amount) / (sum(trip_duration_min) / 60) AS rate
+    FROM enriched
+    GROUP BY GROUPING SETS ((pu_borough, pu_zone, pickup_weekday, pickup_hour), (pu_borough, pu_zone, pickup_hour),
+                            (pu_borough, pickup_hour), (pickup_hour), ())
+), found AS (
+    SELECT w.*, g.n, g.rate, all_boroughs + all_zones + all_weekdays + all_hours AS width,
+           row_number() OVER (PARTITION BY borough, zone, weekday, hour ORDER BY all_boroughs + all_zones + all_weekdays + all_hours) AS place
+    FROM wanted w JOIN groups g
+      ON (all_boroughs = 1 OR pu_borough IS NOT DISTINCT FROM borough) AND (all_zones = 1 OR pu_zone IS NOT DISTINCT FROM zone)
+     AND (all_weekdays = 1 OR pickup_weekday = weekday) AND (all_hours = 1 OR pickup_hour = hour)
+    WHERE n >= 50 OR all_hours = 1
+)
+SELECT borough, zone, weekday, hour, ['zone_weekday_hour', 'zone_hour', 'borough_hour', 'hour', 'all'][width + 1], n, rate
+FROM found WHERE place = 1"""
+
+EARNINGS_VERSIONS_SQL = f"""WITH silver AS (
+    SELECT landing_id, {_SILVER_SELECT.strip().removeprefix("SELECT")} FROM trip_records WHERE {_VALID_WHERE}
+), moments AS (
+    SELECT DISTINCT landed_at AS known_from FROM file_landings
+), current AS (
+    SELECT known_from, landing_id,
+           row_number() OVER (PARTITION BY known_from, source_month ORDER BY landed_at DESC, landing_id DESC) AS place
+    FROM moments JOIN file_landings ON landed_at <= known_from
+), known AS (
+    SELECT date_trunc('month', pickup_date)::DATE AS pickup_month, known_from, count(*) AS trips, sum(total_amount) AS earnings,
+           sum(trip_duration_min) / 60 AS hours,
+           sum(hash(pickup_at, dropoff_at, passenger_count, trip_distance_miles, pu_location_id, do_location_id, payment_type,
+                    fare_amount, tip_amount, tolls_amount, total_amount)::HUGEINT) AS checksum
+    FROM current JOIN silver USING (landing_id) WHERE place = 1 GROUP BY ALL
+), states AS (
+    SELECT pickup_month, known_from, coalesce(trips, 0) AS trips, coalesce(earnings, 0) AS earnings, hours, coalesce(checksum, 0) AS checksum
+    FROM (SELECT DISTINCT pickup_month FROM known) CROSS JOIN moments LEFT JOIN known USING (pickup_month, known_from)
+), changes AS (
+    SELECT *, lag(checksum, 1, 0) OVER (PARTITION BY pickup_month ORDER BY known_from) AS checksum_before FROM states
+)
+SELECT pickup_month, known_from, lead(known_from) OVER (PARTITION BY pickup_month ORDER BY known_from), trips, earnings, earnings / hours
+FROM changes WHERE checksum <> checksum_before"""

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.operators import marts, profiles, quantiles, reports, shifts
+from meterwise.operators import history, marts, profiles, quantiles, reports, shifts
 from meterwise.operators.checks import mart_checks, run_gate, silver_checks
 from meterwise.operators.clean import clean_trips
 from meterwise.operators.enrich import enrich_trips
-from meterwise.plans import incremental, loads, runs
+from meterwise.plans import incremental, loads, mart_refresh, runs
 from meterwise.plans.incremental import high_watermark
 from meterwise.plans.runs import Warehouse
 from meterwise.plans.workspace import Workspace
@@ -486,3 +486,46 @@ def empty_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def next_hour_after_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a driver earns in the hour after dropping off in each zone."""
     return shifts.next_hour(shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips"))))
+
+
+def expected_earnings_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected earnings per hour for every zone, weekday and hour, from wider groups where trips are few."""
+    return marts.expected_earnings(enriched_of(spark, source_dir), landed.read_zone_lookup(spark, source_dir))
+
+
+def earnings_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known of each pickup month's earnings from when to when."""
+    trips, landings, _ = _inputs(spark, source_dir)
+    return history.earnings_versions(trips, landings)
+
+
+def waiting_queues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where and at which hours vehicles queue for passengers."""
+    return shifts.waiting_queues(shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips"))))
+
+
+def shift_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each shift's charges settled against refunds; refunds that cancel nothing are stored for review."""
+    matched = shifts.matched_refunds(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips")))
+    open_refunds = matched.where("not is_charge and not cancelled").drop("cents", "is_charge", "cancelled")
+    write_overwrite(open_refunds, Workspace.fresh(spark, "shift_settlement").path("open_refunds"))
+    return shifts.shift_settlement(matched)
+
+
+MART_LOG_COLUMNS = (
+    "load_seq", "mart_name", "pu_borough", "pu_zone", "pickup_hour", "payment_method", "is_airport_trip", "distance_bucket",
+    "trip_count", "total_earnings", "hours_worked", "earnings_per_hour", "avg_fare_per_trip", "avg_distance_miles", "avg_fare",
+    "avg_tip", "avg_tip_pct", "pct_trips_with_recorded_tip", "avg_total_per_trip", "avg_duration_min", "avg_dollars_per_minute",
+    "avg_dollars_per_mile", "avg_total",
+)
+
+
+def refresh_marts_per_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed file loaded in turn, the four marts brought up to date after each; their rows after every load."""
+    wh = _warehouse(spark, "refresh_marts_per_load")
+    _, landings, zones = _filed_inputs(spark, source_dir, wh)
+    tables.load_zones(spark, zones, wh.zones)
+    for landing in loads.landings_in_order(landings):
+        runs.load_month_file(spark, f"{wh.path('landed')}/landing_id={landing.landing_id}", landing, wh)
+        mart_refresh.refresh_marts(spark, wh, landing.load_seq)
+    return mart_refresh.read_mart_log(spark, wh).select(*MART_LOG_COLUMNS)

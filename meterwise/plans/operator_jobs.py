@@ -15,6 +15,7 @@ from meterwise.plans.jobs import current_bronze_of, silver_of
 from meterwise.plans.workspace import Workspace
 from meterwise.sources import bronze as bz
 from meterwise.sources import landed
+from meterwise.sizing import broadcast_if_small
 
 
 def scan_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,13 +25,10 @@ def scan_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def land_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's latest file filed under ``year=YYYY/month=MM``; the landing area read back."""
-    from meterwise.plans import loads
-
     trips = landed.read_trip_records(spark, source_dir)
-    landings = landed.read_file_landings(spark, source_dir)
+    current = landed.latest_landings(landed.read_file_landings(spark, source_dir)).select("landing_id")
     root = Workspace.fresh(spark, "land_month").landing
-    for month, rows in loads.latest_landing_rows(trips, landings).items():
-        bz.land_month(rows, root, month)
+    bz.land_months(trips.join(broadcast_if_small(current), "landing_id", "left_semi"), root)
     return spark.read.schema(schemas.TRIP_RECORD_SCHEMA).parquet(root).select(*schemas.TRIP_RECORD_COLUMNS)
 
 

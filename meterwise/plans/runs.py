@@ -69,6 +69,10 @@ class Warehouse:
     def pending(self) -> str:
         return self.path("_state/pending_days")
 
+    @property
+    def changed(self) -> str:
+        return self.path("_state/changed_days")
+
     @property
     def done(self) -> str:
         return self.path("_state/refreshed")
@@ -78,12 +82,12 @@ def _dates(df: DataFrame, column: str = "pickup_date") -> set:
     return {r[0] for r in df.select(column).distinct().collect()}
 
 
-def _saved(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def saved_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _save_days(spark: SparkSession, wh: Warehouse, run: str, days: list[_dt.date]) -> None:
-    spark.createDataFrame([(d,) for d in days], _DATES).coalesce(1).write.parquet(f"{wh.pending}/run={run}")
+def _save_days(spark: SparkSession, folder: str, run: str, days: list[_dt.date | None]) -> None:
+    spark.createDataFrame([(d,) for d in days], _DATES).coalesce(1).write.parquet(f"{folder}/run={run}")
 
 
 def _mark_done(spark: SparkSession, wh: Warehouse, run: str, days: int) -> None:
@@ -92,8 +96,8 @@ def _mark_done(spark: SparkSession, wh: Warehouse, run: str, days: int) -> None:
 
 def recover_pending(spark: SparkSession, wh: Warehouse) -> int:
     """Refresh the saved days of every run that stopped before its refresh was finished."""
-    done = _saved(spark, wh.done, "days long, run string").select("run")
-    pending = _saved(spark, wh.pending, "pickup_date date, run string").join(done, "run", "left_anti").collect()
+    done = saved_state(spark, wh.done, "days long, run string").select("run")
+    pending = saved_state(spark, wh.pending, "pickup_date date, run string").join(done, "run", "left_anti").collect()
     days = sorted({r.pickup_date for r in pending if r.pickup_date is not None})
     if days:
         refresh_silver_dates(spark, bz.read_bronze(spark, wh.bronze), wh.silver, days)
@@ -126,7 +130,7 @@ def reload_and_refresh(
     new = loads.landing_rows(trips, landing.landing_id).select(F.to_date("tpep_pickup_datetime").alias("pickup_date"))
     affected = sorted(d for d in {r.pickup_date for r in old_parts} | _dates(new) if d is not None)
     run = uuid.uuid4().hex  # a rerun of a landing that was finished before must not count as finished
-    _save_days(spark, wh, run, affected)
+    _save_days(spark, wh.pending, run, affected)
     loads.load_landing(spark, trips, landings, landing, wh.bronze, log, current)
     refresh_silver_dates(spark, bz.read_bronze(spark, wh.bronze), wh.silver, affected)
     _mark_done(spark, wh, run, len(affected))
@@ -169,7 +173,7 @@ def load_month_file(spark: SparkSession, path: str, landing: loads.Landing, wh:
     old = {day for _, day in bz.bronze_partitions(spark, wh.bronze, [landing.source_month])}
     touched = sorted(d for d in old | _dates(rows.select(F.to_date("tpep_pickup_datetime").alias("pickup_date"))) if d)
     run = uuid.uuid4().hex
-    _save_days(spark, wh, run, touched)
+    _save_days(spark, wh.pending, run, touched)
     bz.reload_month(spark, rows, wh.bronze, landing.source_month)
     on_days = F.col("pickup_date").isin(touched)
     bronze = bz.read_bronze(spark, wh.bronze)
@@ -177,6 +181,7 @@ def load_month_file(spark: SparkSession, path: str, landing: loads.Landing, wh:
         clean_trips(bronze.filter(on_days)), read_silver(spark, wh.silver).filter(on_days)
     )
     changed = [r.pickup_date for r in differing.collect()]
+    _save_days(spark, wh.changed, run, [None, *changed])  # the null tells a load that changed nothing from a stopped one
     refresh_silver_dates(spark, bronze, wh.silver, changed)
     _mark_done(spark, wh, run, len(changed))
     return rows.count(), len(changed)

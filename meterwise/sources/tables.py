@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +54,22 @@ def write_silver(
     if full:
         _silver_layout(rows).write.mode("overwrite").partitionBy(*SILVER_PARTITIONS).parquet(path)
         return
+    replace_days(spark, rows, path, dates, _silver_layout)
+
+
+def replace_days(
+    spark: SparkSession, rows: DataFrame, path: str, dates: Sequence | None, layout: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the ``pickup_date`` partitions that ``rows`` has, and empty those of ``dates`` that it lacks."""
     # The write itself notes which days it had rows for.
     written = Observation()
     days = F.concat_ws(",", F.collect_set(F.col("pickup_date").cast("string"))).alias("days")
-    write_dynamic(_silver_layout(rows.observe(written, days)), path, SILVER_PARTITIONS)
+    write_dynamic(layout(rows.observe(written, days)), path, SILVER_PARTITIONS)
     if dates:
         present = set((written.get["days"] or "").split(","))
         gone = [(d,) for d in dates if str(d) not in present]
         if gone:
-            empty_partitions(spark, path, schemas.SILVER_SCHEMA, SILVER_PARTITIONS, gone)
+            empty_partitions(spark, path, rows.schema, SILVER_PARTITIONS, gone)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwise import schemas
+from meterwise.operators import marts
 from meterwise.operators.clean import clean_trips
-from meterwise.plans import incremental, jobs, loads, runs
+from meterwise.operators.enrich import enrich_trips
+from meterwise.plans import incremental, jobs, loads, mart_refresh, operator_jobs, runs
 from meterwise.plans.compare import diff_rows
 from meterwise.plans.workspace import Workspace
 from meterwise.sources import bronze as bz
@@ -319,3 +321,48 @@ def test_rows_after_watermark_are_the_later_days(spark, scenario):
     days = sorted({r.pickup_date for r in bronze.collect() if r.pickup_date})
     later = incremental.rows_after_watermark(bronze, days[0]).collect()
     assert later and {r.pickup_date for r in later} == set(days[1:])
+
+
+def test_marts_follow_each_load_and_read_only_changed_days(spark, scenario, monkeypatch):
+    trips, landings = scenario
+    monkeypatch.setattr(mart_refresh, "MIN_ZONE_HOUR_TRIPS", 1)
+    ws = Workspace.fresh(spark, "test-mart-refresh")
+    wh = runs.Warehouse(ws.root)
+    zones = landed.read_zone_lookup(spark, data_dir("sf0.001"))
+    tables.load_zones(spark, zones, wh.zones)
+    landed.file_by_landing(spark, trips, ws.path("landed"))
+    ordered = loads.landings_in_order(landings)
+    for landing in ordered:
+        before = {(r.pickup_date, str(r)) for r in tables.read_silver(spark, wh.silver).collect()}
+        runs.load_month_file(spark, f"{ws.path('landed')}/landing_id={landing.landing_id}", landing, wh)
+        if landing == ordered[1]:  # a refresh that stops leaves its days to the next one
+            with monkeypatch.context() as patch:
+                patch.setattr(mart_refresh, "write_overwrite", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+                with pytest.raises(RuntimeError):
+                    mart_refresh.refresh_marts(spark, wh, landing.load_seq)
+        days = mart_refresh.refresh_marts(spark, wh, landing.load_seq)
+        after = {(r.pickup_date, str(r)) for r in tables.read_silver(spark, wh.silver).collect()}
+        if landing != ordered[0]:
+            assert days == sorted({day for day, _ in before ^ after})
+        known = landings.where(F.col("landing_id").isin([l.landing_id for l in ordered[: landing.load_seq]]))
+        enriched = enrich_trips(clean_trips(landed.current_bronze(trips, known)), zones)
+        expected = {
+            "earnings_by_zone_hour": marts.earnings_by_zone_hour(enriched, min_trips=1),
+            "tipping_by_payment": marts.tipping_by_payment(enriched),
+            "airport_runs": marts.airport_runs(enriched),
+            "trip_efficiency": marts.trip_efficiency(enriched),
+        }
+        for name, mart in expected.items():
+            stored = spark.read.parquet(f"{wh.marts}/{name}")
+            assert stored.columns == mart.columns and diff_rows(_rows(stored), _rows(mart)) == []
+    assert mart_refresh.refresh_marts(spark, wh, 99) == []
+    assert {r.load_seq for r in mart_refresh.read_mart_log(spark, wh).collect()} == {*range(1, len(ordered) + 1), 99}
+
+
+def test_months_are_filed_in_one_scan(spark):
+    source = data_dir("sf0.001")
+    filed = operator_jobs.land_month(spark, source)
+    current = landed.current_bronze(landed.read_trip_records(spark, source), landed.read_file_landings(spark, source))
+    assert filed.count() == current.count()
+    folders = {f.split("/landing/")[1].rsplit("/", 1)[0] for f in filed.inputFiles()}
+    assert len(folders) == 12 and "year=2023/month=03" in folders

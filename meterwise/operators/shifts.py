@@ -16,6 +16,8 @@ from meterwise.operators.enrich import join_pickup_zone
 
 SHIFT = ("vehicle_id", "shift_id")
 LONG_RETURN_MINUTES = 20
+#: Ranges of earnings per hour that shifts are sorted in, each by itself.
+RATE_RANGES = 64
 
 
 def _micros(time: str) -> Column:
@@ -72,6 +74,54 @@ def waiting_time(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def shift_figures(trips: DataFrame) -> DataFrame:
+    """Trips, earnings, time and waits of each shift; ``micros`` run from its first pickup to its last dropoff."""
+    wait = F.greatest(F.coalesce(F.col("next_pickup") - F.col("dropped_off"), F.lit(0)), F.lit(0))
+    at_airport = F.coalesce(F.col("pulocationid").isin(*AIRPORT_ZONE_IDS), F.lit(False)) | F.coalesce(
+        F.col("dolocationid").isin(*AIRPORT_ZONE_IDS), F.lit(False)
+    )
+    return trips.groupBy(*SHIFT).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("earnings"),
+        (F.max("dropped_off") - F.min("picked_up")).alias("micros"),
+        F.sum(wait).alias("waited"),
+        F.max(wait).alias("longest_wait"),
+        F.max(DROPOFF).alias("last_dropoff_at"),
+        F.count_if(at_airport).alias("airport_trips"),
+        F.count_if(F.col("trip_distance") < 1).alias("short_trips"),
+    )
+
+
+def shift_habits(figures: DataFrame) -> DataFrame:
+    """What drivers do differently in better-paid shifts: four quarters of all shifts by earnings per hour.
+
+    ``figures`` come from ``shift_figures`` and are read three times, so store
+    them first. Shifts are numbered within ranges of the rate, which spread over
+    tasks; only shifts that earn exactly the same per hour must share one.
+    """
+    rated = figures.withColumn("rate", F.col("earnings") / F.col("micros"))
+    bounds = sorted(set(rated.approxQuantile("rate", [i / RATE_RANGES for i in range(1, RATE_RANGES)], 0.1 / RATE_RANGES)))
+    rated = rated.withColumn("range", sum((F.when(F.col("rate") > b, 1).otherwise(0) for b in bounds), F.lit(0)))
+    sizes = rated.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    every = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # a row for each range
+    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    offsets = sizes.select("range", before.alias("before"), F.sum("n").over(every).alias("all"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy("rate", *SHIFT))
+    placed = rated.withColumn("within", within).join(F.broadcast(offsets), "range").withColumn("place", F.col("before") + F.col("within") - 1)
+    # The first ``all % 4`` quarters hold one shift more than the others.
+    quarter = F.expr("if(place < (all % 4) * (all div 4 + 1), place div (all div 4 + 1), (place - all % 4) div (all div 4)) + 1")
+    hours = F.sum("micros") / 3_600_000_000
+    return placed.groupBy(quarter.cast("long").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("shifts"),
+        (F.sum("earnings") / hours).alias("earnings_per_hour"),
+        (F.sum("trips") / hours).alias("trips_per_hour"),
+        (F.sum("waited") / F.sum("micros")).alias("waiting_share"),
+        (F.sum("airport_trips") / F.sum("trips")).alias("airport_trip_share"),
+        (F.sum("short_trips") / F.sum("trips")).alias("short_trip_share"),
+        (F.sum("earnings") / F.sum("trips")).alias("avg_total_per_trip"),
+    )
+
+
 def empty_returns(trips: DataFrame, minutes: int = LONG_RETURN_MINUTES) -> DataFrame:
     """Airport drop-offs, and how many are followed by a long wait or drive to a pickup elsewhere."""
     unpaid = (F.col("next_pickup") - F.col("dropped_off")) / 60_000_000

@@ -695,6 +695,27 @@ WAITING_QUEUES_SQL = f"""WITH {_FLEET_CTE}, waits AS (
 )
 SELECT location_id, hour_of_day, queue_hours, n, moment FROM total JOIN longest USING (location_id, hour_of_day) WHERE place = 1"""
 
+_SHIFT_FIGURES_CTE = f"""{_FLEET_CTE}, waits AS (
+    SELECT *, greatest(coalesce(epoch_us(next_pickup) - epoch_us(tpep_dropoff_datetime), 0), 0) AS wait FROM timed
+), figures AS (
+    SELECT vehicle_id, shift_id, count(*) AS trips, sum(total_amount) AS earnings,
+           (epoch_us(max(tpep_dropoff_datetime)) - epoch_us(min(tpep_pickup_datetime))) / 3.6e9 AS hours,
+           sum(wait) / 3.6e9 AS waited, max(wait) / 3.6e9 AS longest_wait, max(tpep_dropoff_datetime) AS last_dropoff_at,
+           count(*) FILTER (pulocationid IN (1, 132, 138) OR dolocationid IN (1, 132, 138)) AS airport_trips,
+           count(*) FILTER (trip_distance < 1) AS short_trips
+    FROM waits GROUP BY ALL
+)"""
+
+SHIFT_HABITS_SQL = f"""WITH {_SHIFT_FIGURES_CTE}, quarters AS (
+    SELECT *, ntile(4) OVER (ORDER BY earnings / hours, vehicle_id, shift_id) AS quarter FROM figures
+)
+SELECT quarter, count(*), sum(earnings) / sum(hours), sum(trips) / sum(hours), sum(waited) / sum(hours),
+       sum(airport_trips) / sum(trips), sum(short_trips) / sum(trips), sum(earnings) / sum(trips)
+FROM quarters GROUP BY 1"""
+
+STREAM_SHIFT_EARNINGS_SQL = f"""WITH {_SHIFT_FIGURES_CTE}
+SELECT vehicle_id, shift_id, trips, earnings, waited * 60, longest_wait * 60, last_dropoff_at, earnings / hours FROM figures"""
+
 SHIFT_SETTLEMENT_SQL = """WITH amounts AS (
     SELECT DISTINCT * FROM vehicle_trips WHERE total_amount IS NOT NULL AND NOT isnan(total_amount) AND total_amount <> 0
 ), same AS (

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.operators import history, marts, profiles, quantiles, reports, shifts
+from meterwise.operators import history, marts, positioning, profiles, quantiles, reports, shifts
 from meterwise.operators.checks import mart_checks, run_gate, silver_checks
 from meterwise.operators.clean import clean_trips
 from meterwise.operators.enrich import enrich_trips
@@ -504,6 +504,20 @@ def waiting_queues(spark: SparkSession, source_dir: str) -> DataFrame:
     return shifts.waiting_queues(shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips"))))
 
 
+def shift_habits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best-paid quarter of shifts beside the others: waiting, airport runs and short trips."""
+    trips = shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips")))
+    stored = Workspace.fresh(spark, "shift_habits").path("shift_figures")
+    write_overwrite(shifts.shift_figures(trips), stored)
+    return shifts.shift_habits(spark.read.parquet(stored))
+
+
+def best_zone_to_wait(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where to wait after a drop-off in each zone to earn the most over the next four hours."""
+    trips = shifts.fleet_trips(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips")))
+    return positioning.best_waiting_zones(trips, landed.read_zone_lookup(spark, source_dir))
+
+
 def shift_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each shift's charges settled against refunds; refunds that cancel nothing are stored for review."""
     matched = shifts.matched_refunds(spark.read.parquet(landed.table_path(source_dir, "vehicle_trips")))

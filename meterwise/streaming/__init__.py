@@ -11,8 +11,10 @@ the log names their landing.
 * ``zone_hour_earnings``  - running earnings per day, zone id and hour, where a
   newer landing of a month withdraws the older one's rows.
 * ``late_row_alerts``     - per landing, the valid rows a date cursor would skip.
+* ``shift_earnings``      - earnings and waits of each running shift, from a fleet's own trip log.
 """
 
+from meterwise.streaming.shift_streams import read_shift_earnings, shift_earnings
 from meterwise.streaming.trip_streams import (
     bronze_ingest,
     clean_trips_stream,
@@ -28,7 +30,9 @@ __all__ = [
     "clean_trips_stream",
     "late_row_alerts",
     "read_late_row_alerts",
+    "read_shift_earnings",
     "read_zone_hour_earnings",
+    "shift_earnings",
     "trip_file_stream",
     "zone_hour_earnings",
 ]

@@ -1,10 +1,11 @@
 """Licence notices in documents, by a positional index of rare words.
 
-Each notice template is indexed by the words of it that are rarest in the
-corpus (highest inverse document frequency) with their positions. A document
-looks its words up in that index. Postings of one template that agree on where
-the notice would start are an alignment; it counts once the template's key
-phrases stand there too. Three exact base phrases are searched besides.
+All words of the notices are indexed with their positions. For each notice, a
+document looks up those of its own words that are rarest in the corpus (highest
+inverse document frequency). Where their positions agree on a place, give or take
+a few words, the notice is compared: most of its words and all of its key phrases
+must stand there. So a notice is also found with words changed, missing or added.
+Identifiers of source files and three exact base phrases are searched besides.
 """
 
 from __future__ import annotations
@@ -17,65 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Phrases that name a licence by themselves.
-BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-
-#: Label, wording of the notice, and the phrases that must stand in it.
-NOTICES = [
-    ("mit", "released under the mit license", ["mit license"]),
-    (
-        "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software"
-        " and associated documentation files",
-        ["permission is hereby granted free of charge", "associated documentation files"],
-    ),
-    ("apache-2", "licensed under the apache license version 2 0", ["apache license version 2"]),
-    ("gpl-2", "licensed under the gnu general public license version 2", ["gnu general public license", "version 2"]),
-    ("gpl-3", "licensed under the gnu general public license version 3", ["gnu general public license", "version 3"]),
-    (
-        "gpl-2",
-        "under the terms of the gnu general public license as published by the free software foundation"
-        " either version 2 of the license",
-        ["gnu general public license", "either version 2 of the license"],
-    ),
-    (
-        "gpl-3",
-        "under the terms of the gnu general public license as published by the free software foundation"
-        " either version 3 of the license",
-        ["gnu general public license", "either version 3 of the license"],
-    ),
-    ("lgpl", "under the terms of the gnu lesser general public license", ["gnu lesser general public license"]),
-    ("agpl-3", "under the terms of the gnu affero general public license", ["gnu affero general public license"]),
-    (
-        "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted"
-        " provided that the following conditions are met",
-        ["redistribution and use in source and binary forms", "following conditions are met"],
-    ),
-    (
-        "mpl-2",
-        "this source code form is subject to the terms of the mozilla public license v 2 0",
-        ["mozilla public license"],
-    ),
-    (
-        "isc",
-        "permission to use copy modify and or distribute this software for any purpose with or without fee"
-        " is hereby granted",
-        ["permission to use copy modify and or distribute this software"],
-    ),
-    ("cc-by", "licensed under cc by 4 0", ["cc by 4 0"]),
-    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
-    ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
-    ("unlicense", "this is free and unencumbered software released into the public domain", ["unencumbered software"]),
-]
-#: Rare words that index a notice, and how many of them must agree on its place.
-KEYS_PER_NOTICE = 4
+from meterwise.llm.licence_notices import BASE_PHRASES, NOTICES, SPDX_IDENTIFIERS
+
+#: Rare words that a document looks up for each notice, and how many of them must agree on its place.
+KEYS_PER_NOTICE = 6
 KEYS_TO_AGREE = 2
+#: Share of a notice's words that must stand in its place.
+LEAST_SHARE = 0.75
 
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)
 )
-_VOCABULARY = frozenset(w for _, wording, _ in NOTICES for w in wording.encode().split())
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -83,6 +36,16 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TO_WORDS).split()
 
 
+def _spaced(words: list[bytes]) -> bytes:
+    return b" " + b" ".join(words) + b" "
+
+
+_VOCABULARY = frozenset(w for _, wording, _ in NOTICES for w in wording.encode().split())
+_PHRASES = [(_spaced(words_of(phrase.encode())), label, True) for phrase, label in BASE_PHRASES.items()] + [
+    (_spaced(words_of(f"SPDX-License-Identifier: {name}".encode())), label, False) for name, label in SPDX_IDENTIFIERS.items()
+]
+
+
 def document_frequencies(docs: DataFrame) -> dict[bytes, int]:
     """In how many documents each word of the notices stands, over all of ``docs``."""
 
@@ -107,46 +70,68 @@ class Found:
     base: bool
 
 
+def phrase_starts(text: bytes, phrase: bytes) -> Iterator[int]:
+    """The words at which ``phrase`` starts in ``text``, both with a space around every word."""
+    word, counted, at = 0, 0, text.find(phrase)
+    while at >= 0:
+        word, counted = word + text.count(b" ", counted, at), at
+        yield word
+        at = text.find(phrase, at + 1)
+
+
 class NoticeIndex:
-    """Postings of each notice's rarest words: word -> [(notice, position)]."""
+    """Positions of every word of each notice, and how rare the words are in the corpus."""
 
     def __init__(self, frequencies: dict[bytes, int]) -> None:
-        self.wordings = [wording.encode().split() for _, wording, _ in NOTICES]
-        self.phrases = [[p.encode().split() for p in phrases] for _, _, phrases in NOTICES]
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for notice, wording in enumerate(self.wordings):
-            rarest = sorted(set(wording), key=lambda w: (frequencies.get(w, 0), wording.index(w)))[:KEYS_PER_NOTICE]
-            for position, word in enumerate(wording):
-                if word in rarest:
-                    self.postings[word].append((notice, position))
-        self.base = [(phrase.encode().split(), label) for phrase, label in BASE_PHRASES.items()]
-        self.keys = frozenset(self.postings) | {phrase[-1] for phrase, _ in self.base}
+        self.frequencies = frequencies
+        self.notices = []
+        for label, wording, phrases in NOTICES:
+            words, positions = wording.encode().split(), defaultdict(list)
+            for position, word in enumerate(words):
+                positions[word].append(position)
+            self.notices.append((label, Counter(words), positions, [_spaced(p.encode().split()) for p in phrases]))
 
     def search(self, words: list[bytes]) -> list[Found]:
-        """Every base phrase and every verified notice in a text's words."""
-        if self.keys.isdisjoint(words):
-            return []
-        found, votes = [], defaultdict(set)
-        for at, word in enumerate(words):
-            if word not in self.keys:
-                continue
-            for phrase, label in self.base:
-                start = at - len(phrase) + 1
-                if word == phrase[-1] and start >= 0 and words[start : at + 1] == phrase:
-                    found.append(Found(label, start, 1.0, True))
-            for notice, position in self.postings.get(word, ()):
-                votes[notice, at - position].add(word)
-        for (notice, start), agreed in votes.items():
-            wording = self.wordings[notice]
-            there = words[max(start, 0) : start + len(wording)]
-            if len(agreed) >= KEYS_TO_AGREE and all(_holds(there, phrase) for phrase in self.phrases[notice]):
-                same = sum(start + i >= 0 and start + i < len(words) and words[start + i] == w for i, w in enumerate(wording))
-                found.append(Found(NOTICES[notice][0], max(start, 0), same / len(wording), False))
+        """Every base phrase, identifier and notice in a text's words."""
+        text = _spaced(words)
+        found = [Found(label, start, 1.0, base) for phrase, label, base in _PHRASES for start in phrase_starts(text, phrase)]
+        held = _VOCABULARY.intersection(words)
+        likely = [
+            notice
+            for notice in self.notices
+            if len(held & notice[2].keys()) >= LEAST_SHARE * len(notice[2]) / 2 and all(phrase in text for phrase in notice[3])
+        ]
+        if likely:
+            places = defaultdict(list)
+            for at, word in enumerate(words):
+                if word in held:
+                    places[word].append(at)
+            for notice in likely:
+                found += self._aligned(words, places, *notice)
         return found
 
-
-def _holds(words: list[bytes], phrase: list[bytes]) -> bool:
-    return any(words[i : i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+    def _aligned(self, words, places, label, wording, positions, phrases) -> Iterator[Found]:
+        """Where one notice stands, by the document's rarest words of it."""
+        rarest = sorted(places.keys() & positions.keys(), key=lambda w: (self.frequencies.get(w, 0), w))[:KEYS_PER_NOTICE]
+        starts = sorted((at - position, word) for word in rarest for at in places[word] for position in positions[word])
+        length = wording.total()
+        slack = 2 + length // 8  # words that may have been added or left out
+        first = 0
+        while first < len(starts):
+            last = first
+            agreed = set()
+            while last < len(starts) and starts[last][0] <= starts[first][0] + slack:
+                agreed.add(starts[last][1])
+                last += 1
+            if len(agreed) >= KEYS_TO_AGREE:
+                start = max(starts[first][0], 0)
+                there = words[max(start - slack, 0) : starts[last - 1][0] + length + slack]
+                share = (wording & Counter(there)).total() / length
+                if share >= LEAST_SHARE and all(phrase in _spaced(there) for phrase in phrases):
+                    yield Found(label, start, share, False)
+                    first = last
+                    continue
+            first += 1
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -156,8 +141,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     phrases stand in the text and the smallest and largest word they start at
     (null without one); ``base_labels`` and ``labels``: labels of base phrases,
     and of all that was found, distinct, sorted and joined by commas;
-    ``notice_starts``: where the notices begin; ``score``: the largest share of
-    a notice's wording found in place, 1 for a base phrase, 0 without any.
+    ``notice_starts``: where notices and identifiers begin, to within the words
+    added to them or missing; ``score``: the largest share of
+    a notice's words found in place, 1 for a base phrase or identifier, 0 without any.
     Null and empty texts have no words and no labels.
     """
     index = NoticeIndex(document_frequencies(docs))

@@ -774,3 +774,25 @@ EARNINGS_VERSIONS_SQL = f"""WITH silver AS (
 )
 SELECT pickup_month, known_from, lead(known_from) OVER (PARTITION BY pickup_month ORDER BY known_from), trips, earnings, earnings / hours
 FROM changes WHERE checksum <> checksum_before"""
+
+FORECAST_ZONE_DEMAND_SQL = f"""WITH {SILVER_CTE}, hourly AS (
+    SELECT pu_location_id AS id, pickup_date AS day, hour(pickup_at) AS hour, count(*) AS n
+    FROM silver WHERE pu_location_id IN (SELECT locationid FROM zone_lookup) GROUP BY 1, 2, 3
+), past AS (
+    SELECT *, isodow(day) AS weekday FROM hourly WHERE day < DATE '2023-12-01' AND day >= DATE '2023-12-01' - 112
+), wanted AS (
+    SELECT id, CAST(day AS DATE) AS day, hour FROM (SELECT DISTINCT locationid AS id FROM zone_lookup),
+        (SELECT unnest(range(DATE '2023-12-01', DATE '2023-12-08', INTERVAL 1 DAY)) AS day), (SELECT unnest(range(24)) AS hour)
+), known AS (
+    SELECT w.*, coalesce(own.n, 0) AS own, coalesce(z.n * c.n / (SELECT sum(n) FROM past), 0) AS usual
+    FROM wanted w
+    LEFT JOIN (SELECT id, weekday, hour, sum(n) AS n FROM past GROUP BY ALL) own
+           ON own.id = w.id AND own.weekday = isodow(w.day) AND own.hour = w.hour
+    LEFT JOIN (SELECT id, sum(n) AS n FROM past GROUP BY ALL) z ON z.id = w.id
+    LEFT JOIN (SELECT weekday, hour, sum(n) AS n FROM past GROUP BY ALL) c ON c.weekday = isodow(w.day) AND c.hour = w.hour
+)
+SELECT k.id, k.day, CAST(k.hour AS BIGINT), CAST(usual / 16 * (20 + own) / (20 + usual) AS DOUBLE),
+       CAST(coalesce(sum(h.n) FILTER (WHERE h.day < k.day), 0) / 4 AS DOUBLE),
+       CAST(coalesce(sum(h.n) FILTER (WHERE h.day = k.day), 0) AS BIGINT)
+FROM known k LEFT JOIN hourly h ON h.id = k.id AND h.hour = k.hour AND k.day - h.day IN (0, 7, 14, 21, 28)
+GROUP BY k.id, k.day, k.hour, usual, own"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.operators import history, marts, positioning, profiles, quantiles, reports, shifts
+from meterwise.operators import forecast, history, marts, positioning, profiles, quantiles, reports, shifts
 from meterwise.operators.checks import mart_checks, run_gate, silver_checks
 from meterwise.operators.clean import clean_trips
 from meterwise.operators.enrich import enrich_trips
@@ -493,6 +493,15 @@ def expected_earnings_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.expected_earnings(enriched_of(spark, source_dir), landed.read_zone_lookup(spark, source_dir))
 
 
+#: The last month's first week: trips up to the day before are complete.
+FORECAST_FROM = _dt.date(2023, 12, 1)
+
+
+def forecast_zone_demand(spark: SparkSession, source_dir: str, first_day: _dt.date = FORECAST_FROM) -> DataFrame:
+    """Trips to expect in every zone and hour of a week, beside a plain mean and what came."""
+    return forecast.forecast_zone_demand(silver_of(spark, source_dir), landed.read_zone_lookup(spark, source_dir), first_day)
+
+
 def earnings_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was known of each pickup month's earnings from when to when."""
     trips, landings, _ = _inputs(spark, source_dir)

@@ -143,6 +143,18 @@ def test_maximal_repeats_have_all_occurrences():
     assert found == [(len(shared), [(0, 1), (1, 1), (2, 1)])]
 
 
+def test_each_place_keeps_only_its_longest_copy_of_an_earlier_document(monkeypatch):
+    monkeypatch.setattr(passages, "REPEATS_HELD", 3)
+    whole = " ".join(sentences(1, seed=8, words=25)).encode()
+    strings = [b"%c" % (65 + i) + whole[: 60 + 5 * i] + b"%c" % (65 + i) for i in range(12)]  # repeats that lie within one another
+    data, lengths = np.frombuffer(b"".join(strings), np.uint8), np.array([len(s) for s in strings])
+    docs = np.arange(12)[::-1].copy()
+    longest = passages.earlier_copies(data, lengths, docs, 50)
+    at = np.flatnonzero(longest)
+    assert at.tolist() == (np.cumsum(lengths) - lengths + 1)[:-1].tolist()
+    assert longest[at].tolist() == [60 + 5 * i for i in range(11)]
+
+
 def test_repeats_do_not_depend_on_how_many_suffixes_are_sorted_at_once(monkeypatch):
     rng = random.Random(6)
     parts = [t.encode() for t in sentences(8, seed=3, words=30)]

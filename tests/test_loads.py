@@ -15,7 +15,7 @@ from meterwise.plans import incremental, jobs, loads, mart_refresh, operator_job
 from meterwise.plans.compare import diff_rows
 from meterwise.plans.workspace import Workspace
 from meterwise.sources import bronze as bz
-from meterwise.sources import landed, tables
+from meterwise.sources import landed, storage, tables
 from tests.conftest import data_dir
 from tests.trip_rows import trip, trips_df
 
@@ -366,3 +366,16 @@ def test_months_are_filed_in_one_scan(spark):
     assert filed.count() == current.count()
     folders = {f.split("/landing/")[1].rsplit("/", 1)[0] for f in filed.inputFiles()}
     assert len(folders) == 12 and "year=2023/month=03" in folders
+
+
+def test_loads_read_their_rows_once(spark, scenario):
+    trips, _ = scenario
+    ws = Workspace.fresh(spark, "test-read-once")
+    for rows in (storage.dealt(trips, "landing_id"), tables._silver_layout(clean_trips(landed.with_pickup_date(trips)))):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "rangepartitioning" not in plan and "REBALANCE_PARTITIONS_BY_COL" in plan
+    bz.reload_month(spark, loads.landing_rows(trips, JAN2), ws.bronze, "2023-01")
+    days = [r[0] for r in bz.read_bronze(spark, ws.bronze).select("pickup_date").distinct().collect()]
+    incremental.refresh_silver_dates(spark, bz.read_bronze(spark, ws.bronze), ws.silver, days)
+    expected = clean_trips(landed.with_pickup_date(loads.landing_rows(trips, JAN2)))
+    assert diff_rows(_rows(tables.read_silver(spark, ws.silver)), _rows(expected)) == []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -368,6 +369,20 @@ def test_months_are_filed_in_one_scan(spark):
     assert len(folders) == 12 and "year=2023/month=03" in folders
 
 
+def test_days_differ_by_whole_rows_and_copies(spark):
+    day = [_jan(JAN1), _jan(JAN1), _jan(JAN1, fare_amount=12.0)]
+    other = [_jan(JAN1, pickup=dt.datetime(2023, 1, 20, 7), passenger_count=None), _jan(JAN1, pickup=dt.datetime(2023, 1, 20, 7))]
+
+    def silver(rows):
+        return clean_trips(landed.with_pickup_date(trips_df(spark, rows)))
+
+    differing = incremental.silver_day_differences(silver(day + other), silver([day[0], day[2], day[2]] + other[::-1]))
+    assert _rows(differing) == [(dt.date(2023, 1, 2), 3, 3)]
+    plan = differing._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert shuffled and all(keys.count("#") == 1 for keys in shuffled)  # sums of whole days, never trips
+
+
 def test_loads_read_their_rows_once(spark, scenario):
     trips, _ = scenario
     ws = Workspace.fresh(spark, "test-read-once")

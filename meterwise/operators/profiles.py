@@ -1,12 +1,13 @@
 """Profiles of raw and dimension data: what the loads and rules would hide.
 
 All of them are grouped aggregates or a broadcast semi/anti join, so they
-pre-aggregate inside each task and shuffle only group summaries.
+pre-aggregate inside each task and shuffle only group summaries. Only those
+that compare whole rows shuffle the rows themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterwise import schemas
@@ -43,11 +44,20 @@ def late_rows_report(bronze: DataFrame) -> DataFrame:
     ).orderBy("source_month")
 
 
+def _equal_rows_together(rows: DataFrame, *columns: str) -> GroupedData:
+    """Rows grouped by (nearly) all their columns.
+
+    Hardly any two are equal, so a task that grouped what it reads would hold
+    all of it in memory. Rows are shuffled first: what a task then groups is as
+    small as Spark makes shuffle partitions, however large the files are.
+    """
+    return rows.repartition(*columns).groupBy(*columns)
+
+
 def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
     """Exact repeated rows per source month: rows, distinct rows, and the extra copies.
 
-    Grouping by every column makes groups near-unique, so the shuffle spreads
-    evenly; copies of one row collapse map-side.
+    Rows are compared whole, over every column.
     """
     per_row = bronze.groupBy(*schemas.TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
@@ -78,7 +88,7 @@ def correction_diff(trips: DataFrame, landings: DataFrame) -> DataFrame:
     """
     pairs = previous_and_latest_landings(landings)
     tagged = trips.join(broadcast_if_small(pairs.select("landing_id", "side")), "landing_id")
-    per_row = tagged.groupBy("source_month", *schemas.TRIP_FILE_COLUMNS).agg(
+    per_row = _equal_rows_together(tagged, "source_month", *schemas.TRIP_FILE_COLUMNS).agg(
         F.count_if(F.col("side") == "old").alias("_old"),
         F.count_if(F.col("side") == "new").alias("_new"),
     )

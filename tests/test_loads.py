@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.operators import marts
+from meterwise.operators import marts, profiles
 from meterwise.operators.clean import clean_trips
 from meterwise.operators.enrich import enrich_trips
 from meterwise.plans import incremental, jobs, loads, mart_refresh, operator_jobs, runs
@@ -394,3 +394,16 @@ def test_loads_read_their_rows_once(spark, scenario):
     incremental.refresh_silver_dates(spark, bz.read_bronze(spark, ws.bronze), ws.silver, days)
     expected = clean_trips(landed.with_pickup_date(loads.landing_rows(trips, JAN2)))
     assert diff_rows(_rows(tables.read_silver(spark, ws.silver)), _rows(expected)) == []
+
+
+def test_correction_is_compared_without_grouping_whole_files_in_memory(spark):
+    # The correction keeps one of three equal trips, and adds one with a tip.
+    rows = [_jan(JAN1)] * 3 + [_jan(JAN2), _jan(JAN2, tip_amount=9.0)]
+    landings = _landings(spark, [(JAN1, "2023-01", 0, "initial"), (JAN2, "2023-01", 60, "correction")])
+    diff = profiles.correction_diff(trips_df(spark, rows), landings)
+    plan = diff._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line and "vendorid" in line)
+    # Up to the shuffle of whole rows, the plan only reads, joins and tags them.
+    reading = [line for line in plan[shuffle + 1 :] if "vendorid" in line]
+    assert reading and not any("Aggregate" in line for line in reading)
+    assert [tuple(r) for r in diff.collect()] == [("2023-01", 3, 2, 2, 1)]

@@ -59,7 +59,7 @@ def duplicate_rows_report(bronze: DataFrame) -> DataFrame:
 
     Rows are compared whole, over every column.
     """
-    per_row = bronze.groupBy(*schemas.TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = _equal_rows_together(bronze, *schemas.TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         per_row.groupBy("source_month")
         .agg(F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from meterwise.operators import checks, clean, enrich, marts, quantiles
+from meterwise.operators import checks, clean, enrich, marts, profiles, quantiles
 from meterwise.plans import jobs
 from meterwise.sources.landed import with_pickup_date
 from tests.conftest import data_dir
@@ -55,6 +55,20 @@ def test_mart_plan_pushes_filters_and_reads_few_columns(spark):
     assert scan and "airport_fee" not in scan[0] and "store_and_fwd_flag" not in scan[0]
 
 
+def _below_row_shuffle(df) -> str:
+    """The part of the plan that runs before whole rows are shuffled."""
+    lines = _plan(df).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line and "vendorid" in line]
+    return "\n".join(lines[shuffles[0] + 1 :])
+
+
+def test_repeated_rows_are_counted_without_grouping_whole_files_in_memory(spark):
+    rows = [trip(airport_fee=None)] * 3 + [trip(), trip(extra=float("nan")), trip(extra=float("nan"))]
+    report = profiles.duplicate_rows_report(with_pickup_date(trips_df(spark, rows)))
+    assert "Aggregate" not in _below_row_shuffle(report)
+    assert [tuple(r) for r in report.collect()] == [("2023-01", 6, 3, 3)]
+
+
 def test_marts_do_not_depend_on_partitioning(spark):
     enriched = jobs.enriched_of(spark, data_dir("sf0.001"))
     a = marts.borough_hour_earnings(enriched).collect()

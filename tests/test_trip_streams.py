@@ -14,7 +14,9 @@ from tests.trip_rows import trip, trips_df
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
-@pytest.mark.parametrize("start", [streaming.bronze_ingest])
+@pytest.mark.parametrize(
+    "start", [streaming.bronze_ingest, streaming.clean_trips_stream]
+)
 def test_arriving_rows_are_stored_without_sorting_them(spark, tmp_path, monkeypatch, start):
     # Two landings made up for the test, their rows mixed in one file.
     rows = [trip(landing_id=1 + i % 2, source_month=f"2023-0{1 + i % 2}", fare_amount=float(i)) for i in range(20)]

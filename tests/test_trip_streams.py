@@ -15,7 +15,7 @@ OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.mark.parametrize(
-    "start", [streaming.bronze_ingest, streaming.clean_trips_stream, streaming.late_row_alerts]
+    "start", [streaming.bronze_ingest, streaming.clean_trips_stream, streaming.late_row_alerts, streaming.zone_hour_earnings]
 )
 def test_arriving_rows_are_stored_without_sorting_them(spark, tmp_path, monkeypatch, start):
     # Two landings made up for the test, their rows mixed in one file.
